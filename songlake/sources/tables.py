@@ -10,13 +10,21 @@ names, so the Parquet scan prunes the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from songlake.session import join_path
 
 
-def read_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
-    """Read the stored table ``name`` of the lake at ``lake_dir``."""
-    return spark.read.parquet(join_path(lake_dir, f"{name}.parquet"))
+def read_table(
+    spark: SparkSession, lake_dir: str, name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read the stored table ``name`` of the lake at ``lake_dir``.
+
+    With a declared ``schema`` the footers' types are not trusted: columns
+    are read as declared, and a missing column reads as null.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(join_path(lake_dir, f"{name}.parquet"))
 
 
 def song_meta(spark: SparkSession, lake_dir: str) -> DataFrame:
