@@ -256,7 +256,9 @@ def load_song_tables(song_files: DataFrame, out_root: str) -> dict[str, str]:
             "songs": join_path(out_root, "songs_table"),
             "artists": join_path(out_root, "artists_table"),
         }
-        write_table(catalog.songs_table_as_coded(src), paths["songs"], ["year", "artist_id"])
+        write_table(
+            catalog.songs_table_as_coded(src), paths["songs"], ["year", "artist_id"], many_folders=True
+        )
         write_table(catalog.artists_table_as_coded(src), paths["artists"])
         return paths
     finally:
@@ -349,7 +351,7 @@ def refresh_star_schema(
             name: join_path(out_root, name)
             for name in ["dim_songs", "dim_artists", "dim_users", "dim_time", "fact_songplays"]
         }
-        write_table(dim_s, paths["dim_songs"], ["year", "artist_id"])
+        write_table(dim_s, paths["dim_songs"], ["year", "artist_id"], many_folders=True)
         write_table(dim_a, paths["dim_artists"])
         write_table(users_dimension(plays), paths["dim_users"])
         write_table(time_dimension(plays), paths["dim_time"], ["year", "month"])
