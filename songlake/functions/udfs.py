@@ -1,0 +1,58 @@
+"""Python scalar functions applied to columns, for logic no built-in expresses.
+
+The library's own jobs use built-in expressions only. These helpers are for
+callers who must run their own Python per value: they wrap the function as a
+vectorized (Arrow-batched) pandas UDF with a declared result type, so values
+cross the JVM/Python boundary in batches instead of one row at a time. Null
+inputs give null outputs without calling the function.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def typed_scalar_udf(fn: Callable, return_type: T.DataType) -> Callable[..., Column]:
+    """Column function applying ``fn`` to each non-null value, with a declared type."""
+
+    @F.pandas_udf(return_type)
+    def apply(values: pd.Series) -> pd.Series:
+        out = values.map(lambda v: None if pd.isna(v) else fn(v))
+        if isinstance(return_type, (T.IntegerType, T.LongType)):
+            return out.astype("Int64")
+        return out
+
+    return apply
+
+
+def string_scalar_udf(fn: Callable) -> Callable[..., Column]:
+    """Column function applying ``fn`` to each non-null value, returning text."""
+    return typed_scalar_udf(lambda v: str(fn(v)), T.StringType())
+
+
+def epoch_ms_part_udf(part: str) -> Callable[..., Column]:
+    """A calendar part of epoch milliseconds computed in Python (UTC).
+
+    ``part`` is one of hour, day, week, month, year, weekday (Monday 0). It
+    gives the same values as ``functions.calendar.calendar_parts``, which
+    should be preferred; this exists to check custom Python code against it.
+    """
+    import datetime as dt
+
+    def value(ms):
+        t = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(ms))
+        return {
+            "hour": t.hour,
+            "day": t.day,
+            "week": t.isocalendar()[1],
+            "month": t.month,
+            "year": t.year,
+            "weekday": t.weekday(),
+        }[part]
+
+    return typed_scalar_udf(value, T.IntegerType())
