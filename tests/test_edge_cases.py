@@ -140,7 +140,9 @@ def test_display_formats(spark):
         cal.format_as_seconds_date("ts").alias("x")).collect()}
     assert (got[1541980800123].d, got[1541980800123].s) == ("2018-11-12", "11-12-2018 00:00:00")
     assert got[-1].s == "12-31-1969 23:59:59"
-    assert got[1541980800123].x.startswith("50831-") or got[1541980800123].x.startswith("5083")
+    # The millisecond value read as seconds lands in the year 50833.
+    assert got[1541980800123].x == "50833-06-05"
+    assert got[-1].x == "1969-12-31"
 
 
 def test_python_udfs_agree_with_built_ins(spark):
