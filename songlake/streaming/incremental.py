@@ -3,8 +3,9 @@
 Each run loads the log files that landed since the previous run, in any
 order. The file source's checkpoint records durably which files are done, so
 a file is never loaded twice; plays already delivered by another file are
-skipped (see ``streaming.jobs.new_events``); and a run stopped midway resumes
-from its last committed micro-batch, whose output is replaced, not repeated.
+skipped (the duplicate removal of ``streaming.jobs.first_deliveries`` keeps
+its state in the same checkpoint); and a run stopped midway resumes from its
+last committed micro-batch, whose output is replaced, not repeated.
 After every file has been offered, the fact equals that of a full refresh.
 """
 

@@ -18,8 +18,11 @@ Two kinds of jobs:
   exactly-once results.
 
 Repeated deliveries of an event (equal in every column but ``log_file``) are
-detected against a stored table of the events already seen, partitioned by
-event day, so each batch reads only the days it touches.
+removed by a streaming ``dropDuplicates`` before the batch function sees the
+rows. Its state is versioned with the micro-batches, so a replayed batch sees
+exactly the state its first attempt saw. Jobs whose state keeps one key per
+distinct event use the RocksDB state store, which keeps state on local disk
+and checkpoints changed files, instead of executor memory.
 """
 
 from __future__ import annotations
@@ -27,7 +30,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from songlake.functions import calendar as cal
@@ -36,14 +38,9 @@ from songlake.operators.matching import resolve_songs
 from songlake.schemas import EVENT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, LISTEN_EVENTS_SCHEMA
 from songlake.session import join_path, use_utc
 
-# Events already delivered: event columns, event day (text, 'none' without a
-# time) and the micro-batch that recorded them.
-SEEN_SCHEMA = T.StructType(
-    [f for f in LISTEN_EVENTS_SCHEMA.fields if f.name != "log_file"]
-    + [T.StructField("event_day", T.StringType()), T.StructField("batch_id", T.LongType())]
-)
 LATE_ALLOWANCE = "7 days"
 SESSION_GAP = "30 minutes"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Ids of fact rows: batch id in the high bits, a per-batch row id below.
 _BATCH_SHIFT = 43
 _MAX_BATCH_PARTITIONS = 1024
@@ -94,7 +91,8 @@ def dedup_events(
 
     The state holds one key per distinct event seen so far.
     """
-    first = log_stream.dropDuplicates(EVENT_COLUMNS)
+    _large_state(log_stream.sparkSession)
+    first = first_deliveries(log_stream, plays_only=False)
     return _start(
         first.writeStream.format("parquet").option("path", out_path).outputMode("append"),
         checkpoint,
@@ -102,31 +100,15 @@ def dedup_events(
     )
 
 
-def new_events(batch: DataFrame, batch_id: int, seen_path: str, plays_only: bool) -> DataFrame:
-    """Rows of a micro-batch not delivered before, recorded in ``seen_path``.
+def _large_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (set before a query starts; fixed by its checkpoint)."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
 
-    Returns the new events (event columns plus ``event_day``), persisted.
-    """
-    spark = batch.sparkSession
-    rows = play_rows(batch) if plays_only else batch
-    events = rows.select(*EVENT_COLUMNS).distinct().withColumn(
-        "event_day", F.coalesce(F.date_format(cal.utc_date("ts"), "yyyy-MM-dd"), F.lit("none"))
-    )
-    events = base = events.persist()
-    # A batch touches a few event days; only those folders of the seen table
-    # are listed and read.
-    days = [r.event_day for r in events.select("event_day").distinct().collect()]
-    seen = _read_or_none(spark, seen_path, SEEN_SCHEMA)
-    if seen is not None and days:
-        earlier = seen.where(F.col("event_day").isin(days) & (F.col("batch_id") < batch_id))
-        earlier = earlier.drop("batch_id")
-        same = [events[c].eqNullSafe(earlier[c]) for c in EVENT_COLUMNS]
-        fresh = events.join(earlier, [events.event_day == earlier.event_day, *same], "left_anti")
-        events = fresh.persist()
-    _write_batch(events.withColumn("batch_id", F.lit(batch_id)), seen_path, ["event_day", "batch_id"])
-    if events is not base:
-        base.unpersist()
-    return events
+
+def first_deliveries(log_stream: DataFrame, plays_only: bool) -> DataFrame:
+    """The stream's rows (or plays) with repeated deliveries of an event removed."""
+    rows = play_rows(log_stream) if plays_only else log_stream
+    return rows.dropDuplicates(EVENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- song-play fact
@@ -155,14 +137,10 @@ def fact_rows(plays: DataFrame, lookup: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def append_plays_to_fact(batch: DataFrame, batch_id: int, lookup: DataFrame, root: str) -> None:
-    """Append the plays of a micro-batch that were never seen before to the fact."""
-    plays = new_events(batch, batch_id, join_path(root, "seen_plays"), plays_only=True)
-    try:
-        out = fact_rows(plays, lookup, batch_id).withColumn("batch_id", F.lit(batch_id))
-        _write_batch(out, join_path(root, "fact_songplays"), ["year", "month", "batch_id"])
-    finally:
-        plays.unpersist()
+def append_plays_to_fact(plays: DataFrame, batch_id: int, lookup: DataFrame, root: str) -> None:
+    """Append the first deliveries of plays in a micro-batch to the fact."""
+    out = fact_rows(plays, lookup, batch_id).withColumn("batch_id", F.lit(batch_id))
+    _write_batch(out, join_path(root, "fact_songplays"), ["year", "month", "batch_id"])
 
 
 def fact_append(
@@ -173,12 +151,14 @@ def fact_append(
     ``lookup`` is the catalog lookup of ``operators.matching.song_lookup``,
     fixed for the life of the query.
     """
+    _large_state(log_stream.sparkSession)
     lookup = lookup.persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         append_plays_to_fact(batch, batch_id, lookup, root)
 
-    return _start(log_stream.writeStream.foreachBatch(process), checkpoint, available_now)
+    plays = first_deliveries(log_stream, plays_only=True)
+    return _start(plays.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -251,17 +231,16 @@ def read_users(spark: SparkSession, users_path: str) -> DataFrame:
 # ---------------------------------------------------------------- daily active users
 
 
-def daily_users_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+def daily_users_batch(plays: DataFrame, batch_id: int, root: str) -> None:
     """Record the new plays' (day, user) counts and refresh the days they touch."""
-    spark = batch.sparkSession
-    plays = new_events(batch, batch_id, join_path(root, "seen_plays"), plays_only=True)
+    spark = plays.sparkSession
+    pairs = (
+        plays.where(is_user() & F.col("ts").isNotNull())
+        .groupBy(cal.utc_date("ts").alias("day"), "userId")
+        .agg(F.count(F.lit(1)).alias("plays"))
+        .withColumn("batch_id", F.lit(batch_id))
+    ).persist()
     try:
-        pairs = (
-            plays.where(is_user() & F.col("ts").isNotNull())
-            .groupBy(cal.utc_date("ts").alias("day"), "userId")
-            .agg(F.count(F.lit(1)).alias("plays"))
-            .withColumn("batch_id", F.lit(batch_id))
-        ).persist()
         days = [r.day for r in pairs.select("day").distinct().collect()]
         if not days:
             return
@@ -273,17 +252,18 @@ def daily_users_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             F.count_distinct("userId").alias("listeners"), F.sum("plays").alias("plays")
         )
         _write_batch(daily.select("listeners", "plays", "day"), join_path(root, "daily"), ["day"])
-        pairs.unpersist()
     finally:
-        plays.unpersist()
+        pairs.unpersist()
 
 
 def daily_active_users(
     log_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Distinct listeners and plays per UTC day, updated as (late) files arrive."""
+    _large_state(log_stream.sparkSession)
+    plays = first_deliveries(log_stream, plays_only=True)
     return _start(
-        log_stream.writeStream.foreachBatch(lambda b, i: daily_users_batch(b, i, root)),
+        plays.writeStream.foreachBatch(lambda b, i: daily_users_batch(b, i, root)),
         checkpoint,
         available_now,
     )
