@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from songlake.session import checkpoint_root
 
 _SINK = 0  # id of the extra node; real nodes get ids 1..N
+EDGES_PER_PARTITION = 2_000_000
 
 
 def page_rank(
@@ -71,7 +72,11 @@ def page_rank(
     from_sink = nodes.select(
         F.lit(_SINK).cast("long").alias("s"), F.col("id").alias("t"), F.lit(1.0 / n).alias("p")
     )
-    trans = real.unionByName(to_sink).unionByName(from_sink).repartition("s").checkpoint()
+    trans = real.unionByName(to_sink).unionByName(from_sink).checkpoint()
+    # Size the iterated edge table to its rows: a small graph runs every step
+    # in one task (per-task overhead dominates), a large one spreads out.
+    parts = max(1, -(-trans.count() // EDGES_PER_PARTITION))
+    trans = trans.repartition(parts, "s").checkpoint()
     teleport = (1.0 - damping) / n
     targets = nodes.select(F.col("id").alias("t"), F.lit(teleport).alias("base")).unionByName(
         spark.range(1).select(F.lit(_SINK).cast("long").alias("t"), F.lit(0.0).alias("base"))

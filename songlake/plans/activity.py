@@ -370,6 +370,7 @@ def hourly_series(log: DataFrame) -> DataFrame:
         F.count_distinct(user_or_null()).alias("listeners"),
     )
     span = p.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
+    # One row per clock hour of the log's span: bounded by time, not by data.
     hours = span.select(
         F.explode(F.sequence("lo", "hi", F.lit(cal.MS_PER_HOUR).cast("long"))).alias("h")
     )
