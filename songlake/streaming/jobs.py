@@ -203,11 +203,8 @@ def upsert_users_batch(batch: DataFrame, users_path: str, buckets: int = USER_BU
     merged = rows.groupBy("bucket", "user_id").agg(latest).select(
         "bucket", "user_id", "u.ts", "u.level", "u.first_name", "u.last_name", "u.gender"
     )
-    # The merge reads the partitions it replaces: materialize it first
-    # (persisted, so that writing the checkpoint does not recompute it).
-    cached = merged.persist()
-    merged = cached.checkpoint()
-    cached.unpersist()
+    # The merge reads the buckets it replaces. Tasks read the stored rows into
+    # a staging folder; the touched buckets are swapped at job commit.
     _write_batch(merged, users_path, ["bucket"])
 
 
