@@ -111,13 +111,19 @@ WHERE prev IS NOT NULL AND prev <> artist GROUP BY 1, 2
 # ---------------------------------------------------------------- shared audiences
 
 
-def shared_listeners(log: DataFrame, min_common: int = 5) -> DataFrame:
+# About how many of one user's artists are paired in one join group.
+PAIR_CHUNK = 512
+
+
+def shared_listeners(log: DataFrame, min_common: int = 5, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Artist pairs with at least ``min_common`` common listeners, with Jaccard similarity.
 
     Artists with fewer than ``min_common`` listeners cannot qualify and are
-    dropped before pairing. Pairs are formed through the user key; adaptive
-    execution splits the partitions of users with very many artists, and
-    pair counts are aggregated map-side before their shuffle.
+    dropped first. Each user's artists are hashed into chunks of about
+    ``chunk``; the pairs of a user are formed chunk pair by chunk pair, joined
+    on (user, chunk of a, chunk of b), so a join group holds about
+    ``chunk * chunk`` pairs however many artists one user plays. Pair counts
+    are aggregated map-side before their shuffle.
     """
     listens = (
         distinct_plays(log)
@@ -127,11 +133,20 @@ def shared_listeners(log: DataFrame, min_common: int = 5) -> DataFrame:
     )
     audience = listens.groupBy("artist").agg(F.count(F.lit(1)).alias("listeners"))
     big = audience.where(F.col("listeners") >= min_common)
-    kept = listens.join(big.select("artist"), "artist").persist()
-    a = kept.select("userId", F.col("artist").alias("artist_a"))
-    b = kept.select("userId", F.col("artist").alias("artist_b"))
+    kept = listens.join(big.select("artist"), "artist")
+    degree = kept.groupBy("userId").agg(F.count(F.lit(1)).alias("deg"))
+    pieces = F.ceil(F.col("deg") / F.lit(chunk)).cast("int")
+    chunked = (
+        kept.join(degree, "userId")
+        .withColumn("pieces", pieces)
+        .withColumn("piece", F.pmod(F.xxhash64("artist"), F.col("pieces")).cast("int"))
+        .persist()
+    )
+    others = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    a = chunked.select("userId", F.col("artist").alias("artist_a"), F.col("piece").alias("pa"), others.alias("pb"))
+    b = chunked.select("userId", F.col("artist").alias("artist_b"), F.col("piece").alias("pb"), others.alias("pa"))
     pairs = (
-        a.join(b, "userId")
+        a.join(b, ["userId", "pa", "pb"])
         .where(F.col("artist_a") < F.col("artist_b"))
         .groupBy("artist_a", "artist_b")
         .agg(F.count(F.lit(1)).alias("common"))

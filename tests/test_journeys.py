@@ -81,3 +81,22 @@ def test_artist_transition_rank_matches_exact_solution(spark, lake):
     for r in got:
         assert abs(r.rank - want[r.artist]) <= 1e-6 * want[r.artist]
         assert r.out_weight == outs[r.artist]
+
+
+def test_chunked_pairs_equal_plain_pairs_on_a_heavy_user(spark):
+    # Made-up plays: one user plays 40 artists, others a few; chunks of 7 force many pieces.
+    rows = [("u0", f"A{i:02d}") for i in range(40)]
+    rows += [(f"u{j}", f"A{i:02d}") for j in range(1, 9) for i in range(j, j + 6)]
+    log = spark.createDataFrame(
+        [(r[0], r[1], "NextSong", 1000 + k) for k, r in enumerate(rows)],
+        "userId string, artist string, page string, ts long",
+    )
+    from songlake.schemas import LISTEN_EVENTS_SCHEMA
+
+    full = log.select(*[
+        (F.col(f.name) if f.name in log.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in LISTEN_EVENTS_SCHEMA.fields
+    ])
+    small = {tuple(r) for r in JR.shared_listeners(full, min_common=2, chunk=7).collect()}
+    whole = {tuple(r) for r in JR.shared_listeners(full, min_common=2, chunk=10_000).collect()}
+    assert small == whole and len(small) > 0
