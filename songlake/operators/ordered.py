@@ -49,6 +49,30 @@ def sequence_numbers(
     )
 
 
+def running_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    bucket: Column,
+    value: Column,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the key up to this one.
+
+    Same piecewise scheme as ``sequence_numbers``: a window sums inside each
+    (key, bucket) piece and a window over per-piece totals adds the offset.
+    """
+    keys = list(keys)
+    b = df.withColumn("_bucket", bucket).withColumn("_v", value)
+    upto = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.withColumn("_local", F.sum("_v").over(upto))
+    totals = b.groupBy(*keys, "_bucket").agg(F.sum("_v").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    out = local.join(offsets, [*keys, "_bucket"])
+    return out.withColumn(name, F.col("_local") + F.col("_off")).drop("_local", "_off", "_bucket", "_v")
+
+
 def with_previous(
     df: DataFrame, keys: Sequence[str], pos: str, columns: Sequence[str], prefix: str = "prev_"
 ) -> DataFrame:

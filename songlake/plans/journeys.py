@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from songlake.functions import calendar as cal
 from songlake.operators.events import DISTINCT_EVENTS_SQL, DISTINCT_PLAYS_SQL
 from songlake.operators.events import distinct_events, distinct_plays, is_user
-from songlake.operators.ordered import sequence_numbers, with_next, with_previous
+from songlake.operators.ordered import running_total, sequence_numbers, with_next, with_previous
 from songlake.operators.ranking import page_rank
 from songlake.session import use_utc
 from songlake.sources import tables
@@ -73,6 +73,58 @@ SELECT userId AS user_id, level, epoch_ms(ts) AS valid_from, epoch_ms(next_ts) A
 FROM n JOIN t USING (userId)
 """
 
+# ---------------------------------------------------------------- gap sessions
+
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def gap_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Listening sessions per user: a new session starts after more than ``gap_ms`` idle.
+
+    Each play is compared with the user's previous play (a join on position),
+    a running total of session starts numbers the sessions, and plays are
+    then grouped by (user, session number), which spreads a heavy user's
+    sessions over all reducers.
+    """
+    p = distinct_plays(log).where(is_user() & F.col("ts").isNotNull()).select(
+        "userId", "ts", "sessionId"
+    )
+    bucket = cal.floor_div("ts", bucket_ms)
+    order = [F.col("ts").asc(), F.col("sessionId").asc_nulls_first()]
+    p = sequence_numbers(p, ["userId"], order, bucket)
+    p = with_previous(p, ["userId"], "pos", ["ts"])
+    starts = F.when(
+        F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > F.lit(gap_ms)), 1
+    ).otherwise(0)
+    p = running_total(p, ["userId"], [F.col("pos").asc()], bucket, starts, "session_no")
+    return p.groupBy("userId", "session_no").agg(
+        cal.epoch_ms_to_timestamp(F.min("ts")).alias("session_start"),
+        cal.epoch_ms_to_timestamp(F.max("ts") + F.lit(gap_ms)).alias("session_end"),
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("sessionId").alias("log_sessions"),
+    ).select(F.col("userId").alias("user_id"), "session_start", "session_end", "plays", "log_sessions")
+
+
+def listening_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Thirty-minute gap sessions of every user over the whole stored log."""
+    use_utc(spark)
+    return gap_sessions(tables.listen_events(spark, lake_dir))
+
+
+LISTENING_SESSIONS_SQL = f"""
+WITH p AS (SELECT * FROM ({DISTINCT_PLAYS_SQL}) WHERE userId <> '' AND ts IS NOT NULL),
+o AS (SELECT userId, ts, sessionId,
+             CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > {SESSION_GAP_MS}
+                  THEN 1 ELSE 0 END AS new
+      FROM p WINDOW w AS (PARTITION BY userId ORDER BY ts, sessionId NULLS FIRST)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY userId ORDER BY ts, sessionId NULLS FIRST
+                               ROWS UNBOUNDED PRECEDING) AS n FROM o)
+SELECT userId AS user_id, epoch_ms(min(ts)) AS session_start,
+       epoch_ms(max(ts) + {SESSION_GAP_MS}) AS session_end, count(*) AS plays,
+       count(DISTINCT sessionId) AS log_sessions
+FROM s GROUP BY userId, n
+"""
+
 # ---------------------------------------------------------------- artist flow
 
 

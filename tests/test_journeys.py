@@ -100,3 +100,22 @@ def test_chunked_pairs_equal_plain_pairs_on_a_heavy_user(spark):
     small = {tuple(r) for r in JR.shared_listeners(full, min_common=2, chunk=7).collect()}
     whole = {tuple(r) for r in JR.shared_listeners(full, min_common=2, chunk=10_000).collect()}
     assert small == whole and len(small) > 0
+
+
+@pytest.mark.parametrize("which", ["lake", "lake_odd"])
+def test_listening_sessions_match_sql(spark, request, which):
+    lake_dir = request.getfixturevalue(which)
+    assert_matches_sql(JR.listening_sessions(spark, lake_dir), lake_dir, JR.LISTENING_SESSIONS_SQL)
+
+
+def test_running_total_equals_a_plain_window(spark):
+    rng = np.random.default_rng(3)
+    rows = [(int(k), int(t), int(v)) for k, t, v in zip(
+        rng.integers(0, 3, 2000), rng.permutation(2000), rng.integers(0, 5, 2000))]
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    from songlake.operators.ordered import running_total
+
+    got = running_total(df, ["k"], ["t"], F.floor(F.col("t") / 100), F.col("v"), "acc")
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("acc", F.sum("v").over(w))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == 2000
