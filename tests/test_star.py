@@ -105,3 +105,15 @@ def test_partitioned_readback_keeps_text_keys(spark, scratch):
     write_table(empty, scratch + "/empty", ["year", "artist_id"])
     e = S.read_stored_songs(spark, scratch + "/empty")
     assert e.count() == 0 and e.schema == back.schema
+
+
+def test_both_destinations_hold_identical_rows(spark, lake_small, scratch):
+    log = spark.read.parquet(f"{lake_small}/listen_events.parquet")
+    S.store_users_twice(log, f"{scratch}/a", f"{scratch}/b")
+    a = spark.read.parquet(f"{scratch}/a")
+    b = spark.read.parquet(f"{scratch}/b")
+    assert a.count() == b.count() == S.users_table_as_coded(log).count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # A second run replaces both copies instead of adding to them.
+    S.store_users_twice(log, f"{scratch}/a", f"{scratch}/b")
+    assert spark.read.parquet(f"{scratch}/b").count() == b.count()
