@@ -114,6 +114,7 @@ def test_both_destinations_hold_identical_rows(spark, lake_small, scratch):
     b = spark.read.parquet(f"{scratch}/b")
     assert a.count() == b.count() == S.users_table_as_coded(log).count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    n = b.count()
     # A second run replaces both copies instead of adding to them.
     S.store_users_twice(log, f"{scratch}/a", f"{scratch}/b")
-    assert spark.read.parquet(f"{scratch}/b").count() == b.count()
+    assert spark.read.parquet(f"{scratch}/b").count() == n
