@@ -111,3 +111,24 @@ def test_listener_segments_cover_every_listener(spark, lake):
     assert len(segs) == len({r.user_id for r in segs}) > 0
     assert {r.segment for r in segs} <= set(range(5))
     assert len({r.segment for r in segs}) > 1
+
+
+def test_segment_profile_adds_up(spark, lake):
+    segs = M.listener_clusters(spark, lake)
+    prof = M.segment_profile(segs).collect()
+    rows = segs.collect()
+    assert sum(r.listeners for r in prof) == len(rows)
+    for p in prof:
+        mine = [r.paid_share for r in rows if r.segment == p.segment]
+        assert abs(p.mean_paid_share - sum(mine) / len(mine)) < 1e-9
+
+
+def test_churn_model_quality_reports_holdout(spark):
+    from tests.conftest import data_dir
+
+    lake_dir = f"{data_dir()}/sf0.1"
+    (row,) = M.churn_model_quality(spark, lake_dir).collect()
+    users = duckdb_over(lake_dir).sql(
+        "SELECT count(DISTINCT userId) FROM listen_events WHERE userId <> ''").fetchall()[0][0]
+    assert row.holdout_auc > 0.65 and row.test_churners > 0
+    assert row.train_users + row.test_users == users
