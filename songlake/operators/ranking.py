@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songlake.operators.indexing import dense_index
 from songlake.session import checkpoint_root
 
 _SINK = 0  # id of the extra node; real nodes get ids 1..N
@@ -53,9 +54,8 @@ def page_rank(
         .join(out_w, "node", "left")
         .select("node", F.coalesce("out_weight", F.lit(0)).cast("long").alias("out_weight"))
     )
-    # Dense integer ids keep the iterated tables narrow.
-    indexed = nodes.rdd.zipWithIndex().map(lambda t: (t[0][0], t[0][1], t[1] + 1))
-    nodes = spark.createDataFrame(indexed, "node string, out_weight long, id long").checkpoint()
+    # Dense integer ids 1..N keep the iterated tables narrow.
+    nodes = dense_index(nodes, "id").withColumn("id", F.col("id") + 1).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"), "out_weight")

@@ -119,3 +119,12 @@ def test_running_total_equals_a_plain_window(spark):
     w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("acc", F.sum("v").over(w))
     assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == 2000
+
+
+def test_dense_index_numbers_rows_once(spark):
+    from songlake.operators.indexing import dense_index
+
+    df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 3).alias("v"))
+    got = dense_index(df, "i").collect()
+    assert sorted(r.i for r in got) == list(range(5000))
+    assert len({r.v for r in got}) == 5000
