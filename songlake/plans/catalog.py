@@ -2,7 +2,7 @@
 
 Two families of tables come out of ``song_meta`` (one row per song file):
 
-* As coded by the original job: keep every record carrying its key's first
+* Compatibility rules (``*_as_coded``): keep every record carrying its key's first
   title or name (``songs_as_coded``, ``artists_as_coded``). Exact copies stay,
   so a song or artist can appear several times.
 * As documented: keyed dimensions with exactly one row per ``song_id`` or
@@ -74,7 +74,7 @@ WHERE a.name IS NOT NULL AND s.title IS NOT NULL
 GROUP BY 1, 2
 """
 
-# ---------------------------------------------------------------- the original duplicate rule
+# ---------------------------------------------------------------- the first-variant rule
 
 
 def first_title_per_song(spark: SparkSession, lake_dir: str) -> DataFrame:

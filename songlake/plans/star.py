@@ -2,7 +2,7 @@
 
 Two versions of each log-side table exist:
 
-* As coded by the original job (``users_as_coded``, ``time_as_coded``,
+* Compatibility rules (``users_as_coded``, ``time_as_coded``,
   ``log_tables_load``): users are distinct attribute tuples, time has one row
   per play, and song plays join the log to the as-coded catalog on the artist
   name alone, so a play of an artist with n catalog rows gives n rows.
@@ -64,8 +64,8 @@ def songplays_as_coded(log: DataFrame, songs: DataFrame, artists: DataFrame) ->
     """Plays joined to the as-coded catalog on the artist name only.
 
     Every play row pairs with every catalog row of its artist name: the result
-    grows with plays times catalog rows per name. It reproduces the original
-    job's table; use ``fact_songplays`` to count plays.
+    grows with plays times catalog rows per name. It keeps the compatibility
+    layout of the table; use ``fact_songplays`` to count plays.
     """
     cat = catalog.catalog_as_coded(songs, artists)
     p = play_rows(log).select(
@@ -244,7 +244,7 @@ FROM f WHERE year IS NOT NULL GROUP BY 1, 2
 
 
 def load_song_tables(song_files: DataFrame, out_root: str) -> dict[str, str]:
-    """Song job as the original codes it: songs and artists with its duplicate rule.
+    """Song job with the compatibility rules: songs and artists with the first-variant rule.
 
     Songs are written partitioned by year and artist_id, artists unpartitioned;
     both replace any previous table. Returns the table paths.
@@ -292,7 +292,7 @@ FROM ({catalog.SONGS_AS_CODED_SQL})
 
 
 def load_log_tables(spark: SparkSession, log: DataFrame, out_root: str) -> dict[str, str]:
-    """Log job as the original codes it, reading songs and artists stored under ``out_root``.
+    """Log job with the compatibility rules, reading songs and artists stored under ``out_root``.
 
     Writes users, time (partitioned by year, month) and song plays
     (partitioned by year, month, in its own folder). Returns the table paths.

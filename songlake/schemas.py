@@ -61,7 +61,7 @@ SONG_META_SCHEMA = T.StructType(
     [T.StructField("file_path", T.StringType(), True)] + list(SONG_SCHEMA.fields)
 )
 
-# Output tables as the original job codes them.
+# Output tables under the compatibility rules.
 SONGS_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
 SONGS_SCHEMA = T.StructType(
     [
