@@ -278,10 +278,18 @@ def song_tables_load(spark: SparkSession, lake_dir: str, out_root: str | None =
     return read_stored_songs(spark, paths["songs"])
 
 
+def store_songs(song_files: DataFrame, path: str) -> None:
+    """Write the compatibility songs table partitioned by year and artist_id."""
+    songs = catalog.songs_table_as_coded(song_files.select("file_path", *SONGS_COLUMNS))
+    write_table(songs, path, ["year", "artist_id"], many_folders=True)
+
+
 def songs_partitioned_readback(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Store the songs table partitioned by year and artist_id, then read it back
     with declared types and the original column order."""
-    return song_tables_load(spark, lake_dir)
+    path = join_path(fresh_dir(spark, "songs-readback"), "songs_table")
+    store_songs(tables.read_table(spark, lake_dir, "song_meta", SONG_META_SCHEMA), path)
+    return read_stored_songs(spark, path)
 
 
 # Stored partition values: an empty artist_id folder reads back as null.
