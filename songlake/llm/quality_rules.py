@@ -15,7 +15,7 @@ alike, and an empty table gives an empty result.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,10 +30,10 @@ SAMPLE_ROWS = 2000
 
 @dataclass(frozen=True)
 class Rule:
-    """A name and an expression over ``text``, ``words``, ``lines`` that is true for a bad document."""
+    """A name, and what makes the expression over ``text``, ``words``, ``lines`` that is true for a bad document."""
 
     name: str
-    fails: Column
+    fails: Callable[[], Column]
 
 
 def with_parts(docs: DataFrame) -> DataFrame:
@@ -109,10 +109,10 @@ MOST_REPEATED_PERCENT = 30
 
 #: Further rules for prose in any language. The limits leave room for lists, tables and quotations.
 RULES = (
-    Rule("many_symbols", 100 * n_symbols() > 20 * n_words()),
-    Rule("repeated_lines", 100 * n_dup_lines() > 50 * F.size("lines")),
-    Rule("odd_word_length", (word_chars() < 2 * n_words()) | (word_chars() > 20 * n_words())),
-    Rule("few_letters", 2 * F.length(F.regexp_replace("text", r"\P{L}+", "")) < word_chars()),
+    Rule("many_symbols", lambda: 100 * n_symbols() > 20 * n_words()),
+    Rule("repeated_lines", lambda: 100 * n_dup_lines() > 50 * F.size("lines")),
+    Rule("odd_word_length", lambda: (word_chars() < 2 * n_words()) | (word_chars() > 20 * n_words())),
+    Rule("few_letters", lambda: 2 * F.length(F.regexp_replace("text", r"\P{L}+", "")) < word_chars()),
 )
 
 
@@ -124,11 +124,11 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPL
     value = {}
     for rule in rules:
         began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.fails)).first()[0]
+        rejected = sample.agg(F.count_if(rule.fails())).first()[0]
         value[rule.name] = rejected / (time.perf_counter() - began)
     return sorted(rules, key=lambda rule: -value[rule.name])
 
 
 def first_failure(ordered: Sequence[Rule]) -> Column:
     """Name of the first rule that rejects the document, null for a good one; later rules don't run."""
-    return F.coalesce(*[F.when(rule.fails, F.lit(rule.name)) for rule in ordered])
+    return F.coalesce(*[F.when(rule.fails(), F.lit(rule.name)) for rule in ordered])

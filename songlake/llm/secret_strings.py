@@ -40,6 +40,7 @@ LIMITS = {"hex": 3.0, "mixed": 3.8}
 #: Long strings that are no secrets.
 ALLOWED = (
     r"^[^0-9]*$",  # words, paths and identifiers without a digit
+    r"^[A-Za-z][a-z]*[0-9]{1,4}$",  # a word and a number
     r"^[0-9_-]*$",  # numbers, dates and phone numbers
     r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
     r"(?i)example|sample|dummy|placeholder|xxxx|0000|1234567",  # documentation
