@@ -19,7 +19,7 @@ Repeated rows get equal results; extra columns are ignored.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SAMPLE_DOCS = 40
 SAMPLE_CHARS = 1000
@@ -97,7 +98,7 @@ def suffix_automaton(text: np.ndarray) -> np.ndarray:
     return move[:size]
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def parsers(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """For each language the parser's moves; and the column of every symbol, and the bits per phrase.
 
@@ -130,8 +131,8 @@ def phrase_bits(texts: pa.Array, samples: tuple[tuple[str, str], ...]) -> np.nda
     n_columns = int(column.max()) + 1
     cost = np.zeros((len(texts), len(tables)))
     # Long lanes first: those that have ended drop off the end.
-    for at in range(0, len(owner), 1 << 14):
-        some = slice(at, at + (1 << 14))
+    for at in range(0, len(owner), 1 << 13):
+        some = slice(at, at + (1 << 13))
         places = lane_start[some] + np.arange(LANE)[:, None]
         inside = np.arange(LANE)[:, None] < lane_length[some]
         steps = column[np.where(inside, found[np.minimum(places, len(found) - 1)], STOP)]
@@ -146,23 +147,31 @@ def phrase_bits(texts: pa.Array, samples: tuple[tuple[str, str], ...]) -> np.nda
     return cost * bits / np.maximum(np.diff(starts), 1)[:, None]
 
 
-def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
-    """doc_id, lang_pred and score: 0 when the best two languages tie, towards 1 the clearer the best one is."""
+def identify(
+    docs: DataFrame, samples: dict[str, str], keep: Sequence[str] = ("doc_id",), names: Sequence[str] = ("lang_pred", "score")
+) -> DataFrame:
+    """The columns ``keep`` with the predicted language and its score, under ``names``.
+
+    The score is 0 when the best two languages tie, and nears 1 the clearer the best one is.
+    """
     known = tuple(sorted(samples.items()))
-    names = np.array([lang for lang, _ in known], object)
+    codes = np.array([lang for lang, _ in known], object)
     letter = re.compile(r"[^\W\d_]")
+    given = docs.select(*keep, F.col("text").alias("_text"))
+    columns = [*keep, *names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"]
+            texts = batch["_text"]
             lang = np.full(len(texts), UNKNOWN, object)
             score = np.zeros(len(texts))
             readable = np.array([bool(known) and text is not None and letter.search(text) is not None for text in texts.to_pylist()], bool)
             if readable.any():
                 cost = phrase_bits(texts.filter(pa.array(readable)), known)
-                lang[readable] = names[cost.argmin(axis=1)]
+                lang[readable] = codes[cost.argmin(axis=1)]
                 ranked = np.sort(np.column_stack([cost, np.full(len(cost), np.inf)]), axis=1)
                 score[readable] = 1 - ranked[:, 0] / ranked[:, 1]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lang, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(lang, pa.string()), pa.array(score)], columns)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    schema = T.StructType([*given.schema.fields[:-1], T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())])
+    return given.mapInArrow(run, schema)

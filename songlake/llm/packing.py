@@ -23,7 +23,6 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +34,8 @@ from songlake.llm.common import stored
 from songlake.operators.ordered import sequence_numbers
 
 END = b"\0\0\0\0"
-#: Words whose ids a worker remembers.
-KNOWN_WORDS = 1_000_000
+#: Words whose ids a task remembers.
+KNOWN_WORDS = 500_000
 #: Pieces of a length that one task numbers, and fillings tried for a sequence.
 SLICE_ROWS = 100_000
 MOST_TRIES = 5_000
@@ -80,16 +79,11 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-@lru_cache(maxsize=1)
-def _word_ids(path: str) -> WordIds:
-    return WordIds(path)
-
-
 def cut_pieces(docs: DataFrame, vocabulary: str, sequence: int, keep_ids: bool = False) -> DataFrame:
     """Pieces of every document: number, start, length, checksum and, if wanted, the ids themselves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(vocabulary)
+        words = WordIds(vocabulary)  # for this task alone, so that its memory ends with it
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), strict=True):
