@@ -19,9 +19,10 @@ from songlake.sources.tables import read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Drop documents without a language; the others get the language found in their text."""
-    found = language_id.identify(docs, language_id.language_samples(docs))
-    known = found.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc_id", F.col("lang_pred").alias("_lang"))
-    return docs.join(known, "doc_id").withColumn("lang", F.col("_lang")).select(docs.columns)
+    samples = language_id.language_samples(docs)
+    found = language_id.identify(docs, samples, keep=docs.columns, names=("_lang", "_score"))
+    known = found.where(F.col("_lang") != language_id.UNKNOWN)
+    return known.withColumn("lang", F.col("_lang")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
