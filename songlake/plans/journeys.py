@@ -7,7 +7,7 @@ whole user or session, because one user can hold a large share of the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songlake.functions import calendar as cal
@@ -219,6 +219,21 @@ def artist_pair_listeners(spark: SparkSession, lake_dir: str) -> DataFrame:
     return shared_listeners(tables.listen_events(spark, lake_dir))
 
 
+def related_artists(pairs: DataFrame, places: int) -> DataFrame:
+    """The ``places`` artists most alike each artist of the pairs, by Jaccard similarity, common listeners and name."""
+    both = pairs.select(F.col("artist_a").alias("artist"), F.col("artist_b").alias("related_artist"), "common", "jaccard").union(
+        pairs.select("artist_b", "artist_a", "common", "jaccard")
+    )
+    order = Window.partitionBy("artist").orderBy(F.desc("jaccard"), F.desc("common"), "related_artist")
+    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= places)
+    return ranked.select("artist", "rank", "related_artist", "common", "jaccard")
+
+
+def related_artists_top10(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """For each artist the ten artists that share the most of its listeners."""
+    return related_artists(artist_pair_listeners(spark, lake_dir), 10)
+
+
 ARTIST_PAIR_LISTENERS_SQL = f"""
 WITH l AS (SELECT DISTINCT userId, artist FROM ({DISTINCT_PLAYS_SQL})
            WHERE userId <> '' AND artist IS NOT NULL),
@@ -230,3 +245,13 @@ SELECT artist_a, artist_b, common,
        common::DOUBLE / (na.listeners + nb.listeners - common) AS jaccard
 FROM pr JOIN n na ON na.artist = artist_a JOIN n nb ON nb.artist = artist_b
 """
+
+RELATED_ARTISTS_TOP10_SQL = f"""
+WITH pairs AS ({ARTIST_PAIR_LISTENERS_SQL}),
+both_ways AS (SELECT artist_a AS artist, artist_b AS related_artist, common, jaccard FROM pairs
+              UNION ALL SELECT artist_b, artist_a, common, jaccard FROM pairs)
+SELECT artist, rank::INT AS rank, related_artist, common, jaccard
+FROM (SELECT *, row_number() OVER (PARTITION BY artist ORDER BY jaccard DESC, common DESC, related_artist) AS rank
+      FROM both_ways)
+WHERE rank <= 10
+"""

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from songlake.functions import calendar as cal
 from songlake.operators.events import distinct_plays, is_user, play_rows, user_or_null
 from songlake.operators.matching import resolve_songs, song_lookup
-from songlake.plans import catalog
+from songlake.plans import catalog, quality
 from songlake.schemas import (
     ARTISTS_SCHEMA,
     FACT_COLUMNS,
@@ -34,6 +34,7 @@ from songlake.schemas import (
     LISTEN_EVENTS_SCHEMA,
     SONG_META_SCHEMA,
     SONGPLAYS_COLUMNS,
+    SONGPLAYS_SCHEMA,
     SONGS_COLUMNS,
     SONGS_SCHEMA,
     USERS_COLUMNS,
@@ -323,8 +324,7 @@ def load_log_tables(spark: SparkSession, log: DataFrame, out_root: str) -> dict[
 
 
 def read_stored_songplays(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*SONGPLAYS_COLUMNS)
+    return read_table_back(spark, path, SONGPLAYS_SCHEMA, SONGPLAYS_COLUMNS)
 
 
 def log_tables_load(spark: SparkSession, lake_dir: str, out_root: str | None = None) -> DataFrame:
@@ -388,6 +388,23 @@ def star_schema_refresh(spark: SparkSession, lake_dir: str, out_root: str | None
     return read_stored_fact(spark, paths["fact_songplays"])
 
 
+SONG_FILES = "song_data/*/*/*/*.json"
+LOG_FILES = "log_data/*/*/*.json"
+
+
+def star_schema_from_files(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Build the five documented tables from the raw files below ``root``; return the stored fact.
+
+    Song files hold one JSON object each, log files one per line; anything
+    else in them is skipped.
+    """
+    use_utc(spark)
+    songs = quality.read_song_files(spark, root, SONG_FILES)
+    log = quality.read_log_files(spark, root, LOG_FILES)
+    paths = refresh_star_schema(spark, songs, log, out_root)
+    return read_stored_fact(spark, paths["fact_songplays"])
+
+
 # ---------------------------------------------------------------- run report
 
 

@@ -104,6 +104,22 @@ SONGPLAYS_COLUMNS = [
     "songplay_id",
 ]
 
+SONGPLAYS_SCHEMA = T.StructType(
+    [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("userId", T.StringType()),
+        T.StructField("song_id", T.StringType()),
+        T.StructField("artist_id", T.StringType()),
+        T.StructField("sessionId", T.LongType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("userAgent", T.StringType()),
+        T.StructField("level", T.StringType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("songplay_id", T.LongType()),
+    ]
+)
+
 # Output tables of the documented star schema.
 DIM_SONGS_COLUMNS = SONGS_COLUMNS
 DIM_ARTISTS_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]

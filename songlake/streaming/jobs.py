@@ -49,8 +49,12 @@ _MAX_BATCH_PARTITIONS = 1024
 def read_log_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = 1, schema=LISTEN_EVENTS_SCHEMA
 ) -> DataFrame:
-    """Log rows of the files landing in ``folder``, oldest file first."""
-    reader = spark.readStream.schema(schema)
+    """Log rows of the files landing in ``folder``, oldest file first.
+
+    A file counts as new however old it is: by default Spark skips files
+    changed a week or more before the newest one.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -116,9 +120,8 @@ def first_deliveries(log_stream: DataFrame, plays_only: bool) -> DataFrame:
 
 def fact_rows(plays: DataFrame, lookup: DataFrame, batch_id: int) -> DataFrame:
     """Fact rows of new plays; ids are unique across batches."""
-    if plays.rdd.getNumPartitions() > _MAX_BATCH_PARTITIONS:
-        plays = plays.coalesce(_MAX_BATCH_PARTITIONS)
-    resolved = resolve_songs(plays, lookup)
+    # After the join, since the row ids count the partitions they are made in.
+    resolved = resolve_songs(plays, lookup).coalesce(_MAX_BATCH_PARTITIONS)
     d = cal.utc_date("ts")
     return resolved.select(
         (F.lit(batch_id).cast("long") * F.lit(1 << _BATCH_SHIFT) + F.monotonically_increasing_id()).alias(

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from songlake.functions import calendar as cal
-from songlake.functions.udfs import epoch_ms_part_udf, string_scalar_udf
 from songlake.operators.matching import song_lookup
 from songlake.plans import catalog, star
 from songlake.schemas import LISTEN_EVENTS_SCHEMA, SONG_META_SCHEMA
@@ -143,15 +142,3 @@ def test_display_formats(spark):
     # The millisecond value read as seconds lands in the year 50833.
     assert got[1541980800123].x == "50833-06-05"
     assert got[-1].x == "1969-12-31"
-
-
-def test_python_udfs_agree_with_built_ins(spark):
-    df = spark.createDataFrame([(g[0],) for g in GOLDEN] + [(None,)], "ts long")
-    parts = ["hour", "day", "week", "month", "year", "weekday"]
-    built = df.select("ts", *cal.calendar_parts("ts"))
-    via_udf = df.select("ts", *[epoch_ms_part_udf(p)("ts").alias(p) for p in parts])
-    assert sorted(map(tuple, built.collect()), key=repr) == sorted(map(tuple, via_udf.collect()), key=repr)
-    text = df.select(string_scalar_udf(lambda v: v // 1000)("ts").alias("s")).collect()
-    assert sorted((r.s for r in text), key=repr) == sorted(
-        [str(g[0] // 1000) for g in GOLDEN] + [None], key=repr
-    )

@@ -128,3 +128,7 @@ def test_dense_index_numbers_rows_once(spark):
     got = dense_index(df, "i").collect()
     assert sorted(r.i for r in got) == list(range(5000))
     assert len({r.v for r in got}) == 5000
+
+
+def test_related_artists(spark, lake):
+    assert_matches_sql(JR.related_artists_top10(spark, lake), lake, JR.RELATED_ARTISTS_TOP10_SQL)
