@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from songlake.llm.common import in_slices
+
 SAMPLE_DOCS = 40
 SAMPLE_CHARS = 1000
 LANE = 256
@@ -161,7 +163,7 @@ def identify(
     columns = [*keep, *names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = batch["_text"]
             lang = np.full(len(texts), UNKNOWN, object)
             score = np.zeros(len(texts))

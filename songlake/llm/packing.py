@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from songlake.llm.common import stored
+from songlake.llm.common import in_slices, stored
 from songlake.operators.ordered import sequence_numbers
 
 END = b"\0\0\0\0"
@@ -84,7 +84,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, sequence: int, keep_ids: bool =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(vocabulary)  # for this task alone, so that its memory ends with it
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), strict=True):
                 ids = words.of_text(text.as_py() or b"") + END

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlake.llm.common import stored
+from songlake.llm.common import in_slices, stored
 from songlake.llm.graph import components
 
 #: Fingerprints under a node before the driver splits it, and the most leading bits it counts.
@@ -58,7 +58,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id and fingerprint (as a signed long) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [fingerprint(t.as_py(), shingle_words) for t in batch["text"].cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
 
