@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,7 +36,7 @@ from songlake.operators.ordered import sequence_numbers
 
 END = b"\0\0\0\0"
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 #: Pieces of a length that one task numbers, and fillings tried for a sequence.
 SLICE_ROWS = 100_000
 MOST_TRIES = 5_000
@@ -79,24 +80,27 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-def cut_pieces(docs: DataFrame, vocabulary: str, sequence: int, keep_ids: bool = False) -> DataFrame:
-    """Pieces of every document: number, start, length, checksum and, if wanted, the ids themselves."""
+def cut_pieces(docs: DataFrame, vocabulary: str, sequence: int) -> DataFrame:
+    """Pieces of every document: number, start, length, checksum, ids, and a number for the row."""
+    columns = {
+        "doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
+        "row": pa.int64(), "ids": pa.binary(),
+    }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(vocabulary)  # for this task alone, so that its memory ends with it
+        number = TaskContext.get().partitionId() << 33
         for batch in in_slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), strict=True):
                 ids = words.of_text(text.as_py() or b"") + END
                 for piece, at in enumerate(range(0, len(ids), 4 * sequence)):
                     part = ids[at : at + 4 * sequence]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[: 5 + keep_ids])
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids]
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            columns = zip(*rows, strict=True) if rows else [()] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=False)], names)
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), number + len(rows), part))
+            number += len(rows)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), columns.values(), strict=True)], list(columns))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE + ", ids binary" * keep_ids)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"{PIECE}, row long, ids binary")
 
 
 def fill(room: int, counts: np.ndarray) -> list[int]:
@@ -162,8 +166,12 @@ def slots(found: list[tuple[int, list[int]]], sequence: int) -> list[np.ndarray]
 
 
 def pack(docs: DataFrame, vocabulary: str, sequence: int = 2048, keep_ids: bool = False) -> DataFrame:
-    """All pieces with sequence_id and their offset in that sequence."""
-    pieces = stored(cut_pieces(docs, vocabulary, sequence, keep_ids), "pieces")
+    """All pieces with sequence_id and their offset in that sequence, and with ``keep_ids`` their token ids.
+
+    Only numbers take part in the packing; the ids join the result at the end.
+    """
+    cut = cut_pieces(docs, vocabulary, sequence)
+    pieces = stored(cut if keep_ids else cut.drop("ids"), "pieces")
     counts = np.zeros(sequence + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():
         counts[row["length"]] = row["count"]
@@ -171,9 +179,10 @@ def pack(docs: DataFrame, vocabulary: str, sequence: int = 2048, keep_ids: bool
     n_slices = F.element_at(F.array(*[F.lit(int(-(-n // SLICE_ROWS))) for n in counts]), (F.col("length") + 1).cast("int"))
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 33)
     numbered = sequence_numbers(
-        pieces.withColumn("place", place), ["length"], ["place", "doc_id", "piece"],
+        pieces.drop("ids").withColumn("place", place), ["length"], ["place", "doc_id", "piece", "row"],
         F.floor(F.col("place") * n_slices / F.lit(float(1 << 31))), "number",
-    ).drop("place")
+    )
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "row"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,5 +197,7 @@ def pack(docs: DataFrame, vocabulary: str, sequence: int = 2048, keep_ids: bool
             kept = [batch[name] for name in names]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence_id), pa.array(offset)], [*names, "sequence_id", "offset"])
 
-    names = pieces.columns
-    return numbered.mapInArrow(run, PIECE + ", ids binary" * keep_ids + ", sequence_id long, offset long")
+    placed = numbered.select(*names, "number").mapInArrow(run, f"{PIECE}, row long, sequence_id long, offset long")
+    if keep_ids:
+        placed = placed.join(pieces.select("row", "ids"), "row")
+    return placed.drop("row")
