@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from songlake.llm.common import in_slices, stored
 from songlake.llm.graph import components
 
-#: Fingerprints under a node before the driver splits it, and the most leading bits it counts.
-NODE_SIZE = 20_000
+#: Fingerprints under a node before the driver splits it, and the most leading bits it counts. Every
+#: split sends the fingerprints to more node pairs, so nodes are as large as a task handles in seconds.
+NODE_SIZE = 150_000
 TRIE_BITS = 12
 #: Node pairs that a task follows at a time, and the pairs of fingerprints below which it compares directly.
 CHUNK = 200_000
