@@ -38,7 +38,7 @@ from songlake.llm.common import stored
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Keys that a bucket holds before it is split, and the most bits that the directory reads.
-BUCKET_KEYS = 20_000
+BUCKET_KEYS = 2_000
 MOST_BITS = 16
 #: Size of the map of shared keys. Keys that clash in it are compared in vain, never missed.
 MAP_BITS = 1 << 22
