@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from songlake.llm.common import WORD, stored, text_or_empty
 
-SLICE_ROWS = 50_000
+SLICE_ROWS = 4_000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
