@@ -6,16 +6,14 @@ progress in a checkpoint folder, so a stopped job restarts where it left off.
 
 Two kinds of jobs:
 
-* Native stateful operators: duplicate removal (``dropDuplicates`` with the
-  first arrival kept), hourly counts and gap sessions (``window`` /
-  ``session_window`` under a seven-day watermark, emitted once complete, in
-  append mode to an exactly-once file sink).
-* ``foreachBatch`` jobs that merge into stored tables (the song-play fact,
-  the users table, daily active users). Every write of a micro-batch is keyed
-  by its batch id and uses dynamic partition overwrite, so a batch that is
-  replayed after a failure replaces its own earlier, partial output instead
-  of adding to it. Together with the checkpointed offsets this gives
-  exactly-once results.
+* Duplicate removal is a native stateful operator (``dropDuplicates`` with
+  the first arrival kept).
+* ``foreachBatch`` jobs keep stored tables current: the song-play fact, the
+  users table, daily active users, and the hourly counts and sessions of
+  ``streaming.windows``. Every write of a micro-batch is keyed by its batch
+  id, so a batch that is replayed after a failure replaces its own earlier,
+  partial output instead of adding to it. Together with the checkpointed
+  offsets this gives exactly-once results.
 
 Repeated deliveries of an event (equal in every column but ``log_file``) are
 removed by a streaming ``dropDuplicates`` before the batch function sees the
@@ -33,17 +31,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from songlake.functions import calendar as cal
-from songlake.operators.events import PLAY_PAGE, is_user, play_rows
+from songlake.operators.events import is_user, play_rows
 from songlake.operators.matching import resolve_songs
 from songlake.schemas import EVENT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, LISTEN_EVENTS_SCHEMA
-from songlake.session import join_path, use_utc
+from songlake.session import join_path
 
-LATE_ALLOWANCE = "7 days"
-SESSION_GAP = "30 minutes"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Ids of fact rows: batch id in the high bits, a per-batch row id below.
 _BATCH_SHIFT = 43
-_MAX_BATCH_PARTITIONS = 1024
+_MAX_BATCH_PARTITIONS = 1024  # row ids hold the partition number above 33 bits
 
 
 def read_log_stream(
@@ -60,7 +56,7 @@ def read_log_stream(
     return reader.parquet(folder)
 
 
-def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     w = df_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
@@ -97,7 +93,7 @@ def dedup_events(
     """
     _large_state(log_stream.sparkSession)
     first = first_deliveries(log_stream, plays_only=False)
-    return _start(
+    return start(
         first.writeStream.format("parquet").option("path", out_path).outputMode("append"),
         checkpoint,
         available_now,
@@ -161,7 +157,7 @@ def fact_append(
         append_plays_to_fact(batch, batch_id, lookup, root)
 
     plays = first_deliveries(log_stream, plays_only=True)
-    return _start(plays.writeStream.foreachBatch(process), checkpoint, available_now)
+    return start(plays.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -175,18 +171,24 @@ def read_fact(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- users table
 
-USER_BUCKETS = 64
+USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 
 
-def upsert_users_batch(batch: DataFrame, users_path: str, buckets: int = USER_BUCKETS) -> None:
-    """Merge the latest play of each user in a micro-batch into the users table.
+def _latest_per_user(rows: DataFrame) -> DataFrame:
+    """Each user's row with the latest ts (null is earliest); ties go to the
+    greatest level, then names and gender."""
+    latest = F.max(F.struct("ts", "level", "first_name", "last_name", "gender")).alias("u")
+    return rows.groupBy("user_id").agg(latest).select("user_id", "u.*")
+
 
-    A stored row is replaced by a later play (by ts; a null ts never wins
-    over a time), ties going to the greatest level, then names and gender.
-    The merge is a maximum, so replaying a batch changes nothing.
+def upsert_users_batch(batch: DataFrame, batch_id: int, users_path: str) -> None:
+    """Store the latest play of each user in a micro-batch.
+
+    Stored rows are never rewritten: a batch adds a folder of its own, and
+    ``read_users`` takes each user's latest row over all of them. So a batch
+    costs as much as its own users, a crash at any point loses nothing, and a
+    replayed batch replaces its own folder.
     """
-    spark = batch.sparkSession
-    latest = F.max(F.struct("ts", "level", "first_name", "last_name", "gender")).alias("u")
     incoming = play_rows(batch).where(is_user()).select(
         F.col("userId").alias("user_id"),
         "ts",
@@ -195,37 +197,23 @@ def upsert_users_batch(batch: DataFrame, users_path: str, buckets: int = USER_BU
         F.col("lastName").alias("last_name"),
         "gender",
     )
-    incoming = incoming.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
-    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    stored = _read_or_none(spark, users_path)
-    rows = incoming
-    if stored is not None:
-        rows = rows.unionByName(stored.where(F.col("bucket").isin(touched)))
-    merged = rows.groupBy("bucket", "user_id").agg(latest).select(
-        "bucket", "user_id", "u.ts", "u.level", "u.first_name", "u.last_name", "u.gender"
-    )
-    # The merge reads the buckets it replaces. Tasks read the stored rows into
-    # a staging folder; the touched buckets are swapped at job commit.
-    _write_batch(merged, users_path, ["bucket"])
+    _latest_per_user(incoming).write.mode("overwrite").parquet(join_path(users_path, f"batch_id={batch_id}"))
 
 
 def users_upsert(
     log_stream: DataFrame, users_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep a users table (one row per user, latest attributes) current."""
-    return _start(
-        log_stream.writeStream.foreachBatch(lambda b, _id: upsert_users_batch(b, users_path)),
+    return start(
+        log_stream.writeStream.foreachBatch(lambda b, i: upsert_users_batch(b, i, users_path)),
         checkpoint,
         available_now,
     )
 
 
 def read_users(spark: SparkSession, users_path: str) -> DataFrame:
-    return spark.read.parquet(users_path).select(
-        "user_id", "first_name", "last_name", "gender", "level"
-    )
+    """The users table: the latest attributes of every user stored so far."""
+    return _latest_per_user(spark.read.parquet(users_path)).select(*USER_COLUMNS)
 
 
 # ---------------------------------------------------------------- daily active users
@@ -262,7 +250,7 @@ def daily_active_users(
     """Distinct listeners and plays per UTC day, updated as (late) files arrive."""
     _large_state(log_stream.sparkSession)
     plays = first_deliveries(log_stream, plays_only=True)
-    return _start(
+    return start(
         plays.writeStream.foreachBatch(lambda b, i: daily_users_batch(b, i, root)),
         checkpoint,
         available_now,
@@ -272,59 +260,3 @@ def daily_active_users(
 def read_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     df = spark.read.parquet(join_path(root, "daily"))
     return df.select(F.col("day").cast("date").alias("day"), "listeners", F.col("plays").cast("long"))
-
-
-# ---------------------------------------------------------------- event-time windows
-
-
-def _watermarked_events(log_stream: DataFrame) -> DataFrame:
-    """Timed events under the late allowance, repeated deliveries removed.
-
-    Plays are selected after the watermark, so that every timed row -- not
-    only plays -- moves event time forward.
-    """
-    timed = log_stream.where(F.col("ts").isNotNull()).withColumn(
-        "event_time", cal.epoch_ms_to_timestamp("ts")
-    )
-    return timed.withWatermark("event_time", LATE_ALLOWANCE).dropDuplicatesWithinWatermark(EVENT_COLUMNS)
-
-
-def hourly_plays(
-    log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Plays per event-time hour, each hour written once when the watermark passes it."""
-    use_utc(log_stream.sparkSession)
-    e = _watermarked_events(log_stream)
-    per_hour = e.groupBy(F.window("event_time", "1 hour")).agg(
-        F.count(F.when(F.col("page") == PLAY_PAGE, 1)).alias("plays")
-    )
-    out = per_hour.where(F.col("plays") > 0).select(F.col("window.start").alias("hour_start"), "plays")
-    return _start(
-        out.writeStream.format("parquet").option("path", out_path).outputMode("append"),
-        checkpoint,
-        available_now,
-    )
-
-
-def gap_sessions(
-    log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Listening sessions per user split at 30 idle minutes, written once closed."""
-    use_utc(log_stream.sparkSession)
-    e = _watermarked_events(log_stream)
-    plays = e.where((F.col("page") == PLAY_PAGE) & is_user())
-    sessions = plays.groupBy("userId", F.session_window("event_time", SESSION_GAP)).agg(
-        F.count(F.lit(1)).alias("plays"), F.collect_set("sessionId").alias("ids")
-    )
-    out = sessions.select(
-        F.col("userId").alias("user_id"),
-        F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"),
-        "plays",
-        F.size("ids").cast("long").alias("log_sessions"),
-    )
-    return _start(
-        out.writeStream.format("parquet").option("path", out_path).outputMode("append"),
-        checkpoint,
-        available_now,
-    )
