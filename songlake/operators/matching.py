@@ -49,3 +49,15 @@ def known_artist_names(dim_artists: DataFrame) -> DataFrame:
         .where(F.col("_known_name").isNotNull())
         .distinct()
     )
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, spread_by: list[str], parts: int = 32) -> DataFrame:
+    """Inner join of many rows per key with one row per key, spread over ``parts`` tasks a key.
+
+    The row of ``per_key`` is repeated for every part, so a key with a large
+    share of all rows is not joined in one task. The rows of a part are those
+    with the same hash of ``spread_by``.
+    """
+    part = F.pmod(F.xxhash64(*spread_by), F.lit(parts))
+    repeated = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    return rows.withColumn("_part", part).join(repeated, [key, "_part"]).drop("_part")

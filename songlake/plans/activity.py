@@ -24,6 +24,7 @@ from songlake.operators.events import (
     play_rows,
     user_or_null,
 )
+from songlake.operators.matching import join_per_key
 from songlake.session import use_utc
 from songlake.sources import tables
 
@@ -234,7 +235,7 @@ def cancellations(log: DataFrame) -> DataFrame:
         F.min(F.struct("ts", F.col("level").isNull().alias("no_level"), "level")).alias("c")
     )
     per_user = (
-        e.join(first_cancel, "userId")
+        join_per_key(e, first_cancel, "userId", spread_by=["ts"])
         .groupBy("userId", "c")
         .agg(
             F.count(
@@ -282,13 +283,13 @@ def upgrades(log: DataFrame) -> DataFrame:
     paid = by_ts.where(F.col("level") == "paid")
     first_free = free.groupBy("userId").agg(F.min("ts").alias("first_free"))
     upgrade = (
-        paid.join(first_free, "userId")
+        join_per_key(paid, first_free, "userId", spread_by=["ts"])
         .where(F.col("ts") > F.col("first_free"))
         .groupBy("userId", "first_free")
         .agg(F.min("ts").alias("upgrade"))
     )
     before = (
-        free.join(upgrade, "userId")
+        join_per_key(free, upgrade, "userId", spread_by=["ts"])
         .where(F.col("ts") < F.col("upgrade"))
         .groupBy("userId")
         .agg(F.sum("n").alias("free_plays_before"))

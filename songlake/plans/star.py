@@ -363,11 +363,9 @@ def refresh_star_schema(
         write_table(dim_a, paths["dim_artists"])
         write_table(users_dimension(plays), paths["dim_users"])
         write_table(time_dimension(plays), paths["dim_time"], ["year", "month"])
-        # The fact resolves plays against the stored dimensions, so the
-        # catalog is read back instead of being recomputed.
-        stored_s = read_stored_songs(spark, paths["dim_songs"])
-        stored_a = spark.read.parquet(paths["dim_artists"])
-        write_table(fact_songplays(plays, stored_s, stored_a), paths["fact_songplays"], ["year", "month"])
+        # Not the stored songs: an empty artist_id reads back from its folder
+        # name as null, and the songs of that artist would match no play.
+        write_table(fact_songplays(plays, dim_s, dim_a), paths["fact_songplays"], ["year", "month"])
         return paths
     finally:
         src.unpersist()
