@@ -257,3 +257,48 @@ SELECT s.song_id, s.title, s.artist_id, a.name AS artist_name, s.year, s.duratio
 FROM ({DIM_SONGS_SQL}) s LEFT JOIN ({DIM_ARTISTS_SQL}) a ON a.artist_id = s.artist_id
 WHERE s.song_id NOT IN (SELECT song_id FROM played)
 """
+
+# ---------------------------------------------------------------- other spellings
+
+
+def alias_matches(log: DataFrame, song_meta: DataFrame) -> DataFrame:
+    """Unmatched (artist, song) pairs that some song file spells alike, case and outer blanks aside."""
+    exact = song_lookup(songs_dimension(song_meta), artists_dimension(song_meta))
+    pairs = distinct_plays(log).groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays"))
+    missing = resolve_songs(pairs, exact).where(
+        F.col("song_id").isNull() & F.col("artist").isNotNull() & F.col("song").isNotNull()
+    )
+
+    def plain(column: str):
+        return F.trim(F.lower(column))
+
+    files = song_meta.where(F.col("song_id").isNotNull())
+    aliases = files.groupBy(plain("artist_name").alias("_artist"), plain("title").alias("_song")).agg(
+        F.count_distinct("song_id").alias("candidates"), F.min("song_id").alias("song_id")
+    )
+    spelled = files.select(F.col("artist_name").alias("artist"), F.col("title").alias("song")).distinct()
+    found = missing.select("artist", "song", "plays", plain("artist").alias("_artist"), plain("song").alias("_song"))
+    return (
+        found.join(aliases, ["_artist", "_song"])
+        .join(spelled.withColumn("_same", F.lit(True)), ["artist", "song"], "left")
+        .select("artist", "song", "plays", "candidates", "song_id", F.col("_same").isNotNull().alias("same_text"))
+    )
+
+
+def song_alias_matches(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Catalog songs for unmatched plays, through every spelling in the song files."""
+    return alias_matches(tables.listen_events(spark, lake_dir), tables.song_meta(spark, lake_dir))
+
+
+SONG_ALIAS_MATCHES_SQL = f"""
+WITH p AS (SELECT artist, song, count(*) AS plays FROM ({DISTINCT_PLAYS_SQL})
+           WHERE artist IS NOT NULL AND song IS NOT NULL GROUP BY 1, 2),
+lk AS ({SONG_LOOKUP_SQL}),
+u AS (SELECT * FROM p WHERE NOT EXISTS
+      (SELECT 1 FROM lk WHERE lk.artist_name = p.artist AND lk.title = p.song))
+SELECT u.artist, u.song, u.plays, count(DISTINCT s.song_id) AS candidates, min(s.song_id) AS song_id,
+       bool_or(s.artist_name = u.artist AND s.title = u.song) AS same_text
+FROM u JOIN song_meta s ON trim(lower(s.artist_name)) = trim(lower(u.artist))
+  AND trim(lower(s.title)) = trim(lower(u.song)) AND s.song_id IS NOT NULL
+GROUP BY u.artist, u.song, u.plays
+"""
