@@ -62,9 +62,12 @@ def start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return w.start()
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema=None, table: str | None = None) -> DataFrame | None:
+    """A stored table, or the folders of ``table`` that match ``path``; None where there are none."""
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
+        if table:
+            reader = reader.option("basePath", table)
         return reader.parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
@@ -163,7 +166,7 @@ def fact_append(
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
     """The stored fact (without the batch level of its folders)."""
     path = join_path(root, "fact_songplays")
-    df = _read_or_none(spark, path)
+    df = read_or_none(spark, path)
     if df is None:
         return spark.createDataFrame([], FACT_SCHEMA)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]).select(*FACT_COLUMNS)

@@ -31,10 +31,11 @@ from songlake.functions import calendar as cal
 from songlake.operators.events import is_user, play_rows
 from songlake.schemas import EVENT_COLUMNS, LISTEN_EVENTS_SCHEMA
 from songlake.session import join_path, use_utc
-from songlake.streaming.jobs import start
+from songlake.streaming.jobs import read_or_none, start
 
 LATE_MS = 7 * cal.MS_PER_DAY
 GAP_MS = cal.MS_PER_HOUR // 2
+MAX_LISTED_DAYS = 60
 BEGINNING, END = -(1 << 62), 1 << 62
 
 _MARK = T.StructType([T.StructField("top", T.LongType())])
@@ -86,7 +87,7 @@ def _advance(batch: DataFrame, batch_id: int, root: str) -> tuple[int, int]:
     before = _top_until(spark, root, batch_id - 1)
     newest = batch.agg(F.max("ts")).first()[0]
     after = max((t for t in (before, newest) if t is not None), default=None)
-    mark = spark.range(1).select(F.lit(after).cast("long").alias("top"))
+    mark = spark.range(0, 1, 1, numPartitions=1).select(F.lit(after).cast("long").alias("top"))
     mark.write.mode("overwrite").parquet(_batch(root, "marks", batch_id))
     return _event_time(before), _event_time(after)
 
@@ -100,9 +101,17 @@ def _store_plays(plays: DataFrame, batch_id: int, root: str) -> None:
 
 def _plays_between(spark: SparkSession, root: str, batch_id: int, low: int, high: int) -> DataFrame:
     """Distinct stored plays with low <= ts < high."""
-    stored = spark.read.schema(_PLAYS).parquet(join_path(root, "plays"))
-    days = F.col("day").between(low - cal.MS_PER_DAY, high)
-    rows = stored.where(days & (F.col("batch_id") <= batch_id) & (F.col("ts") >= low) & (F.col("ts") < high))
+    if high - low > MAX_LISTED_DAYS * cal.MS_PER_DAY:
+        days = "*"  # the first and last step of a log, or a ts far off
+    else:
+        first = low - low % cal.MS_PER_DAY
+        days = "{" + ",".join(str(d) for d in range(first, high + 1, cal.MS_PER_DAY)) + "}"
+    # Only these folders are listed; there may be none.
+    table = join_path(root, "plays")
+    stored = read_or_none(spark, join_path(table, f"day={days}"), _PLAYS, table)
+    if stored is None:
+        stored = spark.createDataFrame([], _PLAYS)
+    rows = stored.where((F.col("batch_id") <= batch_id) & (F.col("ts") >= low) & (F.col("ts") < high))
     return rows.select(*EVENT_COLUMNS).distinct()
 
 
