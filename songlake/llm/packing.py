@@ -3,10 +3,10 @@
 Documents are tokenized, closed by an end id, and cut only where they exceed a
 sequence. How the pieces share sequences depends on their lengths alone, so
 the driver packs a count of pieces by length (never more rows than a sequence
-has tokens): it takes the largest length left and looks for the filling of
-the rest of the sequence with the least waste, starting from the best-fit
-filling and pruning those that can't beat it. A filling is used for as many
-sequences as the counts allow.
+has tokens): it takes the largest length left and finds, by branch and bound,
+the filling of the rest of the sequence with the least waste. A filling is
+used for as many sequences as the counts allow. Where plain best fit needs
+fewer sequences in all, its fillings are taken.
 
 The result is a short list of patterns. Spark numbers the pieces of each
 length, and the number tells a piece its sequence and its place there. Hot
@@ -22,7 +22,7 @@ from __future__ import annotations
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +37,8 @@ from songlake.operators.ordered import sequence_numbers
 END = b"\0\0\0\0"
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 300_000
-#: Pieces of a length that one task numbers, and fillings tried for a sequence.
+#: Pieces of a length that one task numbers.
 SLICE_ROWS = 100_000
-MOST_TRIES = 5_000
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -103,37 +102,67 @@ def cut_pieces(docs: DataFrame, vocabulary: str, sequence: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"{PIECE}, row long, ids binary")
 
 
-def fill(room: int, counts: np.ndarray) -> list[int]:
-    """Lengths, largest first, that fill ``room`` with the least waste found.
+def best_fit(room: int, counts: np.ndarray) -> list[int]:
+    """Lengths for ``room``, always the largest that still fits."""
+    found = []
+    for size in np.flatnonzero(counts[: room + 1])[::-1].tolist():
+        if not room:
+            break
+        copies = min(int(counts[size]), room // size)
+        found += [size] * copies
+        room -= copies * size
+    return found
+
 
-    Starts from best fit: always the largest length that fits. Then depth
-    first over fillings in falling order of length; a filling that a larger
-    single length could replace comes later, and a branch ends when even
-    copies of its largest length can't leave less waste than the best so far.
+def fill(room: int, counts: np.ndarray) -> list[int]:
+    """Lengths, largest first, that fill ``room`` with the least waste.
+
+    Branches on the number of pieces of every length in turn, from the largest
+    length down and from many pieces to few. The bound is exact: for every
+    length, the sums that the pieces of all smaller lengths can reach. A branch
+    whose rest is not among them can't reach the least waste and is cut, so
+    the first branch left leads to the best filling. Of fillings with equal
+    waste it is the one with the largest lengths, so no single piece could
+    stand for several of its own.
     """
-    best, waste = [], room
-    tries = 0
-    todo: list[tuple[int, int, list[int]]] = [(room, room, [])]
-    while todo and waste and tries < MOST_TRIES:
-        left, largest, chosen = todo.pop()
-        tries += 1
-        if left < waste:
-            best, waste = chosen, left
-        top = min(left, largest)
-        fits = np.flatnonzero(counts[: top + 1])[::-1]
-        if chosen:
-            fits = fits[fits != chosen[-1]] if counts[chosen[-1]] <= chosen.count(chosen[-1]) else fits
-        if len(fits):
-            # The next largest length waits behind everything that starts with this one.
-            size = int(fits[0])
-            if len(fits) > 1 and len(chosen) < 2:
-                todo.append((left, int(fits[1]), chosen))
-            todo.append((left - size, size, [*chosen, size]))
+    best = best_fit(room, counts)
+    if sum(best) == room:
+        return best
+    sizes = np.flatnonzero(counts[: room + 1]).tolist()
+    most = [min(int(counts[size]), room // size) for size in sizes]
+    within = (2 << room) - 1
+    reached = [1]  # bit n: a sum of n, with the lengths before this one
+    for size, copies in zip(sizes, most, strict=True):
+        sums, step = reached[-1], 1
+        while copies:
+            step = min(step, copies)
+            sums |= sums << step * size & within
+            copies -= step
+            step *= 2
+        reached.append(sums)
+    best, rest = [], reached.pop().bit_length() - 1
+    while rest:
+        size, copies, smaller = sizes.pop(), most.pop(), reached.pop()
+        copies = min(copies, rest // size)
+        while not smaller >> rest - copies * size & 1:
+            copies -= 1
+        best += [size] * copies
+        rest -= copies * size
     return best
 
 
 def patterns(counts: np.ndarray, sequence: int) -> list[tuple[int, list[int]]]:
-    """How often to use which lengths together, until the counts are used up."""
+    """How often to use which lengths together, until the counts are used up.
+
+    The least waste in every sequence can use up small pieces that later ones
+    need, so best fit is tried as well, and the way with fewer sequences taken.
+    """
+    ways = [fillings(counts, sequence, way) for way in (fill, best_fit)]
+    return min(ways, key=lambda found: sum(times for times, _ in found))
+
+
+def fillings(counts: np.ndarray, sequence: int, way: Callable[[int, np.ndarray], list[int]]) -> list[tuple[int, list[int]]]:
+    """The patterns when ``way`` fills the room beside the largest length left."""
     counts, found = counts.copy(), []
     largest = sequence
     while True:
@@ -142,7 +171,7 @@ def patterns(counts: np.ndarray, sequence: int) -> list[tuple[int, list[int]]]:
         if not largest:
             return found
         counts[largest] -= 1
-        lengths = [largest, *fill(sequence - largest, counts)]
+        lengths = [largest, *way(sequence - largest, counts)]
         counts[largest] += 1
         used, n = np.unique(lengths, return_counts=True)
         times = int((counts[used] // n).min())

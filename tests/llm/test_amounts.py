@@ -91,6 +91,25 @@ def test_fillings_waste_little():
     assert sum(times for times, _ in found) <= 1.01 * least
 
 
+def test_frequent_lengths_fill_sequences_exactly():
+    counts = np.zeros(2049, np.int64)
+    counts[[1068, 310, 180]] = 300, 600, 600
+    assert packing.patterns(counts, 2048) == [(300, [1068, 310, 310, 180, 180])]
+
+
+def test_no_filling_wastes_less():
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        counts = np.bincount(rng.integers(5, 40, 8), minlength=101)
+        pieces = np.repeat(np.arange(101), counts)
+        sums = {0}
+        for size in pieces.tolist():
+            sums |= {n + size for n in sums if n + size <= 100}
+        found = packing.fill(100, counts)
+        assert sum(found) == max(sums)
+        assert (np.bincount(found, minlength=101) <= counts).all()
+
+
 def test_pipeline_stages_take_effect(spark, odd_docs):
     import corpus_pipeline
 
