@@ -4,8 +4,8 @@ Known forms are assignments to a telling name, access keys and long
 hexadecimal strings. For the rest, every long unbroken string is a candidate:
 a window slides over it while the counts of its characters are kept up to
 date, and the stretch where the window's Shannon entropy exceeds the limit of
-the string's character class (hexadecimal, or letters and digits) is
-reported, unless an allow-list pattern explains the string or a known form
+the string's character class (hexadecimal, letters of one case with digits, or
+any) is reported, unless an allow-list pattern explains the string or a known form
 already covers it.
 
 All of it is one projection of built-in functions: no shuffle, and nothing
@@ -35,14 +35,19 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,})"
 HAS_CANDIDATE = r"[0-9][A-Za-z0-9+/_-]{10}|[A-Za-z0-9+/_-]{10}[0-9]"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 WINDOW = 20
-#: Bits per character above which a window looks random, for each character class.
-LIMITS = {"hex": 3.0, "mixed": 3.8}
+#: Character classes, the first that fits a string counts, and the bits per character above which its windows look
+#: random. Few of 20 random characters reach the full bits of their alphabet: hexadecimal ones mostly have 3.1 to 3.7.
+LIMITS = (
+    (r"(?i)^[0-9a-f-]+$", 3.0),  # hexadecimal
+    (r"^([A-Z0-9]+|[a-z0-9]+)$", 3.5),  # base32 and other letters of one case with digits
+    (r"", 3.8),
+)
 #: Long strings that are no secrets.
 ALLOWED = (
     r"^[^0-9]*$",  # words, paths and identifiers without a digit
     r"^[A-Za-z][a-z]*[0-9]{1,4}$",  # a word and a number
     r"^[0-9_-]*$",  # numbers, dates and phone numbers
-    r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
+    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
     r"(?i)example|sample|dummy|placeholder|xxxx|0000|1234567",  # documentation
     r"^(/?[A-Za-z_-]*[0-9]{0,4}/)+[A-Za-z_-]*[0-9]{0,4}$",  # paths with short numbers
 )
@@ -93,7 +98,7 @@ def random_stretch(value: Column) -> Column:
     over them; a step changes only the count of the character that enters and
     that of the one that leaves. Entropy is log2(WINDOW) - sum / WINDOW.
     """
-    limit = F.when(value.rlike("^[0-9a-f-]+$"), LIMITS["hex"]).otherwise(LIMITS["mixed"])
+    limit = F.coalesce(*[F.when(value.rlike(pattern), F.lit(bits)) for pattern, bits in LIMITS])
 
     def step(s: Column, i: Column) -> Column:
         enters = F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))

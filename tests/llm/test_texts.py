@@ -33,6 +33,15 @@ def test_random_strings_are_found_and_harmless_ones_are_not(spark):
     assert random == [("entropy", TOKEN)]
 
 
+def test_random_strings_of_small_alphabets_are_found(spark):
+    # Made up for the test: hexadecimal and base32 keys, and a UUID, which is no secret.
+    keys = ["9F86D081884C7D659A2FEAA0C55AD015", "MZXW6YTBOI3DKNRXGQ2TMNJV", "k5qw2zlrnf3gk4tbon2ha5dp"]
+    known, random = secrets_of(spark, f"{' '.join(keys)} 3F2504E0-4F89-41D3-9A0C-0305E82C3301")
+    assert known == []
+    assert [kind for kind, _ in random] == ["entropy"] * 3
+    assert all(part in key and len(part) >= 20 for (_, part), key in zip(random, keys, strict=True))
+
+
 def test_secrets_of_odd_rows(odd_docs, no_docs):
     assert secret_strings.find_secrets(odd_docs).count() == len(odd_texts())
     assert secret_strings.find_secrets(no_docs).count() == 0
