@@ -37,12 +37,20 @@ STOP_WORDS = frozenset(
 )
 #: Elements whose text is never part of the article.
 FURNITURE = frozenset("head nav header footer aside form button select menu dialog".split())
-#: The same by the words in an element's class, id or role.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|masthead|menu|nav\w*|newsletter|notices?|"
-    r"popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|complementary|contentinfo|search)(?=$|[\s_-])",
-    re.I,
+#: The same by an element's class, id or role: names made of these words, to which words for place and form can be added.
+#: A name with any other word, such as with-sidebar or has-header, only tells what else the page has.
+FURNITURE_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|masthead|menu|nav\w*|newsletter|notices?|"
+    r"popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|complementary|contentinfo|search)"
 )
+ADDED_WORD = (
+    r"(?:site|page|main|global|primary|secondary|top|bottom|left|right|mobile|sticky|post|posts|article|articles|stories|user|"
+    r"area|bar|block|body|box|button|buttons|container|content|form|icons?|inner|item|items|links?|list|media|module|panel|section|"
+    r"copyright|pills|reply|respond|row|signup|slot|tabs|text|toggle|unit|widget|wrap|wrapper|\d+)"
+)
+FURNITURE_NAMES = re.compile(rf"(?:^|(?<=\s))(?:{ADDED_WORD}[_-]+)*{FURNITURE_WORD}(?:[_-]+(?:{ADDED_WORD}|{FURNITURE_WORD}))*(?=$|\s)", re.I)
+#: How surely an element is furniture: not at all; an article element in an element named like it; by name; by element.
+FREE, DOUBTFUL, NAMED, SURE = range(4)
 REGIONS = frozenset(["article", "main"])
 #: Elements that stay open until their end tag; they can hold furniture or the article.
 CONTAINERS = FURNITURE | REGIONS | frozenset("body div section ul ol dl table figure details blockquote p".split())
@@ -62,7 +70,7 @@ LONG_BLOCK = 40
 class Block:
     text: str
     linked: int  # characters inside links
-    furniture: bool
+    furniture: int  # FREE to SURE
     region: int  # number of the article or main element around it, 0 outside
 
 
@@ -71,7 +79,7 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     texts: list[str] = []
     linked = regions = in_link = 0
-    open_elements: list[tuple[str, bool, int]] = [("", False, 0)]  # name, in furniture, region
+    open_elements: list[tuple[str, int, int]] = [("", FREE, 0)]  # name, furniture, region
 
     def close_block() -> None:
         nonlocal linked
@@ -105,10 +113,16 @@ def blocks(page: str) -> list[Block]:
                 open_elements.pop()
             _, furniture, region = open_elements[-1]
             names = " ".join("".join(n) for n in NAMES.findall(tag[3])) if tag[3] else ""
+            named = bool(names and name != "body" and FURNITURE_NAMES.search(names))
             if name in REGIONS and not region:
                 regions += 1
                 region = regions
-            furniture = furniture or name in FURNITURE or bool(names and name != "body" and name not in REGIONS and FURNITURE_NAMES.search(names))
+            if name in FURNITURE:
+                furniture = SURE
+            elif name not in REGIONS:
+                furniture = max(furniture, NAMED * named)
+            elif furniture == NAMED and not named:
+                furniture = FREE if name == "main" else DOUBTFUL
             open_elements.append((name, furniture, region))
     texts.append(page[at:])
     close_block()
@@ -129,6 +143,11 @@ def decided(block: Block, has_region: bool) -> bool | None:
 def main_text(page: str | None) -> str:
     """The page's content blocks, joined by a space."""
     found = blocks(page or "")
+    # Articles in an element named like furniture are teasers or comments if the page has an article elsewhere.
+    if any(b.furniture == DOUBTFUL for b in found) and not any(b.region and decided(b, True) for b in found):
+        for block in found:
+            if block.furniture == DOUBTFUL:
+                block.furniture = FREE
     has_region = any(block.region and not block.furniture for block in found)
     labels = [decided(block, has_region) for block in found]
     nearest: list[list[int]] = [[] for _ in found]

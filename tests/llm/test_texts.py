@@ -67,6 +67,25 @@ def test_short_blocks_follow_their_neighbours_without_an_article_element():
     assert html_text.main_text(page) == "Title The river is quiet and the lamp is on the stone of the house. End."
 
 
+PROSE = "The river is quiet and the lamp is on the stone of the house."
+
+
+@pytest.mark.parametrize("names", ["layout with-sidebar", "no-sidebar", "has-header", "sidebar"])
+@pytest.mark.parametrize("region", ["article", "main"])
+def test_an_article_in_a_wrapper_named_after_furniture_is_kept(names, region):
+    assert html_text.main_text(f'<div class="{names}"><{region}><p>{PROSE}</p></{region}></div>') == PROSE
+
+
+def test_wrappers_that_mention_furniture_are_none():
+    assert html_text.main_text(f'<div class="layout with-sidebar"><p>{PROSE}</p></div>') == PROSE
+    assert html_text.main_text(f'<div class="site-footer"><p>{PROSE}</p></div>') == ""
+
+
+def test_teasers_and_comments_beside_the_article_are_left_out():
+    others = "".join(f'<div class="{name}"><article><p>See {PROSE}</p></article></div>' for name in ("related-posts", "comments"))
+    assert html_text.main_text(f"<article><p>{PROSE}</p></article>{others}") == PROSE
+
+
 @pytest.mark.parametrize("page", [None, "", "<p", "<!-- open", "<script>x", "</p></div>"])
 def test_odd_pages_have_no_text(page):
     assert html_text.main_text(page) in ("", "<p")
