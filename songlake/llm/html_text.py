@@ -3,7 +3,8 @@
 A page is cut into blocks at block-level tags. The first pass decides the
 clear cases: blocks in menus, forms, adverts and other furniture, and blocks
 made of links, are boilerplate; blocks with the density of function words
-that prose has are content. Short blocks, titles and lists are left open, and
+that prose has are content, and so are long blocks in any language. Short
+blocks, titles and lists are left open, and
 the second pass gives them the label of the nearest decided block of the same
 region. A page that marks its article or main region has its text there:
 blocks outside are boilerplate, and open blocks in a region without decided
@@ -63,7 +64,9 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 
 LINKS_AT_LEAST = 0.5
 STOP_WORDS_AT_LEAST = 0.15
+#: Characters from which a block can be told by its function words, and from which it is text in any language.
 LONG_BLOCK = 40
+LONG_TEXT = 200
 
 
 @dataclass
@@ -129,27 +132,41 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def decided(block: Block, has_region: bool) -> bool | None:
+def prose(block: Block) -> float:
+    """Share of function words."""
+    words = block.text.lower().split()
+    return sum(word.strip(".,;:!?#*$%&\"'()") in STOP_WORDS for word in words) / len(words)
+
+
+def decided(block: Block, has_region: bool, long_text: int) -> bool | None:
     """Content or not, by the block alone; None if it can't be told."""
     if block.furniture or (has_region and not block.region):
         return False
     if block.linked > LINKS_AT_LEAST * len(block.text):
         return False
-    words = block.text.lower().split()
-    prose = sum(word.strip(".,;:!?#*$%&\"'()") in STOP_WORDS for word in words)
-    return True if len(block.text) >= LONG_BLOCK and prose >= STOP_WORDS_AT_LEAST * len(words) else None
+    long = len(block.text) >= LONG_BLOCK and prose(block) >= STOP_WORDS_AT_LEAST
+    return True if long or len(block.text) >= long_text else None
+
+
+def text_length(found: list[Block]) -> int:
+    """Characters that make a block with few links text: fewer where the page's language has other function words."""
+    texts = [b for b in found if not b.furniture and len(b.text) >= LONG_BLOCK and b.linked <= LINKS_AT_LEAST * len(b.text)]
+    known = sum(len(b.text) for b in texts if prose(b) >= STOP_WORDS_AT_LEAST)
+    return LONG_TEXT if 2 * known >= sum(len(b.text) for b in texts) else LONG_BLOCK
 
 
 def main_text(page: str | None) -> str:
     """The page's content blocks, joined by a space."""
     found = blocks(page or "")
+    long_text = text_length(found)
     # Articles in an element named like furniture are teasers or comments if the page has an article elsewhere.
-    if any(b.furniture == DOUBTFUL for b in found) and not any(b.region and decided(b, True) for b in found):
+    if any(b.furniture == DOUBTFUL for b in found) and not any(b.region and decided(b, True, long_text) for b in found):
         for block in found:
             if block.furniture == DOUBTFUL:
                 block.furniture = FREE
+        long_text = text_length(found)
     has_region = any(block.region and not block.furniture for block in found)
-    labels = [decided(block, has_region) for block in found]
+    labels = [decided(block, has_region, long_text) for block in found]
     nearest: list[list[int]] = [[] for _ in found]
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):
         last: dict[int, int] = {}

@@ -86,6 +86,18 @@ def test_teasers_and_comments_beside_the_article_are_left_out():
     assert html_text.main_text(f"<article><p>{PROSE}</p></article>{others}") == PROSE
 
 
+def test_paragraphs_in_other_languages_are_kept_between_link_lists():
+    links = "<ul><li><a href=a>Новости</a></li><li><a href=b>Погода в городе</a></li></ul>"
+    paragraphs = ["Река течёт тихо, и старый фонарь стоит на камне возле дома.", "Зимой здесь холодно, но люди приходят каждое утро."]
+    page = links + "".join(f"<p>{p}</p>{links}" for p in paragraphs)
+    assert html_text.main_text(page) == " ".join(paragraphs)
+
+
+def test_a_long_text_without_function_words_is_kept():
+    names = "Granite, basalt, marble, slate, quartz, " * 6
+    assert html_text.main_text(f"<p>{PROSE}</p><a href=a>One</a><p>{names}</p><a href=b>Two</a>") == f"{PROSE} {names.strip()}"
+
+
 @pytest.mark.parametrize("page", [None, "", "<p", "<!-- open", "<script>x", "</p></div>"])
 def test_odd_pages_have_no_text(page):
     assert html_text.main_text(page) in ("", "<p")
