@@ -37,12 +37,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, lake_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
-    """Repeat, keep, shorten or drop documents so that each source has its target number of words.
+    """Repeat, keep or drop documents so that each source has its target number of words.
 
     The n-th further copy of a document has the id ``doc_id + n * (largest id + 1)``.
-    The document in which the budget of its source ends keeps its first words.
+    A document in which the budget of its source ends is taken whole or not at all, whichever is nearer to the
+    budget. Only further copies, of texts that are there in full, end with the budget.
     """
-    taken = mixing.mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
+    nearest = F.when(2 * F.col("taken") >= F.col("size"), F.col("size")).otherwise(0)
+    taken = F.when(F.col("taken") < F.col("size"), nearest).otherwise(F.col("taken")).alias("taken")
+    taken = mixing.mix_sources(docs).select("doc_id", "size", taken).where("taken > 0")
     step = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
     copy = F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1))
     copies = taken.select("doc_id", copy.alias("_copy"), F.col("size").alias("_size"), (F.col("taken") - F.col("_copy") * F.col("size")).alias("_words"))

@@ -110,6 +110,17 @@ def test_no_filling_wastes_less():
         assert (np.bincount(found, minlength=101) <= counts).all()
 
 
+def test_mixed_documents_are_whole(spark):
+    import corpus_pipeline
+
+    # The budget of source c ends within a document.
+    texts = {i: prose(i, 101) for i in range(15)}
+    docs = spark.createDataFrame([(i, t, "abc"[i % 3]) for i, t in texts.items()], "doc_id long, text string, source string")
+    mixed = {r["doc_id"]: r["text"] for r in corpus_pipeline.mix_sources(spark, docs, "").collect()}
+    assert {i: t for i, t in mixed.items() if i < 15} == {i: texts[i] for i in mixed if i < 15}
+    assert sum(i % 3 == 2 for i in mixed) == 4
+
+
 def test_pipeline_stages_take_effect(spark, odd_docs):
     import corpus_pipeline
 
