@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlake.llm import exact_dedup, html_text, language_id, mixing, packing, quality_rules, repeats, secret_strings, simhash
+from songlake.llm import exact_dedup, html_text, language_id, mixing, packing, quality_model, quality_rules, repeats, secret_strings, simhash, whitening
 from songlake.sources.tables import read_table
 
 
@@ -75,7 +75,7 @@ def near_copies(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """True for the fifth of all documents that language samples never use."""
+    """True for the fifth of all documents whose labels no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
@@ -105,3 +105,20 @@ def repeated_passages(spark: SparkSession, lake_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(read_table(spark, lake_dir, "documents"))
     size = F.octet_length("kept") + F.col("n_removed")
     return cut.select("doc_id", size.cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Documents with at least this score count as good. Few documents are bad, so only clearly bad ones go.
+GOOD_FROM = 0.3
+
+
+def document_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of those that are not held out."""
+    docs = read_table(spark, lake_dir, "documents")
+    labels = read_table(spark, lake_dir, "labels").where(~held_out())
+    scored = quality_model.score_quality(docs, labels)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding."""
+    return whitening.whiten_embeddings(read_table(spark, lake_dir, "embeddings"))
