@@ -15,6 +15,8 @@ columns of the input are ignored.
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -49,9 +51,11 @@ ALLOWED = (
     r"^[0-9_-]*$",  # numbers, dates and phone numbers
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
     r"(?i)example|sample|dummy|placeholder|xxxx|0000|1234567",  # documentation
-    r"^(/?[A-Za-z_-]*[0-9]{0,4}/)+[A-Za-z_-]*[0-9]{0,4}$",  # paths with short numbers
+    r"^(?!.*/(?![A-Za-z_-]*[0-9]{0,4}(/|$)))[A-Za-z_-]*[0-9]{0,4}/",  # paths with short numbers
 )
 
+#: The counts of the window's characters are a text with one letter a count: this one for 0.
+NONE = "A"
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -86,9 +90,10 @@ def match_spans(text: Column, rank: int, kind: str, pattern: str, least: int, ga
     return F.when(text.rlike(gate), found).otherwise(none)
 
 
-def _weight(n: Column) -> Column:
-    """n * log2(n), 0 for n = 0."""
-    return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
+def _growth() -> Column:
+    """By how much n * log2(n) grows from n to n + 1, for n from 0."""
+    weights = [n * math.log2(n) if n else 0.0 for n in range(WINDOW + 1)]
+    return F.array(*[F.lit(after - before) for before, after in itertools.pairwise(weights)])
 
 
 def random_stretch(value: Column) -> Column:
@@ -96,37 +101,48 @@ def random_stretch(value: Column) -> Column:
 
     The state holds the window's character counts and the sum of n * log2(n)
     over them; a step changes only the count of the character that enters and
-    that of the one that leaves. Entropy is log2(WINDOW) - sum / WINDOW.
+    that of the one that leaves. Entropy is log2(WINDOW) - sum / WINDOW. The
+    string is taken apart once, into the places of its characters in the alphabet, so time grows with its length.
     """
     limit = F.coalesce(*[F.when(value.rlike(pattern), F.lit(bits)) for pattern, bits in LIMITS])
-
-    def step(s: Column, i: Column) -> Column:
-        enters = F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))
-        leaves = F.when(i > WINDOW, F.instr(F.lit(ALPHABET), F.substring(value, i - WINDOW, F.lit(1)))).otherwise(0)
-        more = F.element_at(s["counts"], enters)
-        less = F.element_at(s["counts"], F.greatest(leaves, F.lit(1)))
-        change = _weight(more + 1) - _weight(more) + F.when(leaves > 0, _weight(less - 1) - _weight(less)).otherwise(0.0)
-        total = s["total"] + F.when(enters == leaves, 0.0).otherwise(change)
-        counts = F.transform(
-            s["counts"], lambda n, k: n + (k + 1 == enters).cast("int") - (k + 1 == leaves).cast("int")
-        )
-        hot = (i >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW > limit)
+    most = WINDOW * (F.log2(F.lit(float(WINDOW))) - limit)
+    place = F.array(*[F.lit(ALPHABET.find(chr(code)) + 1) for code in range(1, 128)])
+    places = F.transform(F.slice(F.split(value, ""), F.lit(1), F.length(value)), lambda c: F.element_at(place, F.ascii(c)))
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW), places), F.lit(1), F.length(value))
+    steps = F.zip_with(places, leaving, lambda e, v: F.struct(e.alias("enters"), v.alias("leaves")))
+
+    def count(counts: Column, place: Column) -> Column:
+        return F.ascii(F.substring(counts, place, F.lit(1))) - ord(NONE)
+
+    def stretch(s: Column) -> tuple[Column, Column]:
+        """Start and end, the window that ends at ``at`` included."""
+        hot = (s["at"] >= WINDOW) & (s["total"] < s["most"])
+        return F.when(hot, F.coalesce(s["start"], s["at"] - WINDOW)).otherwise(s["start"]), F.when(hot, s["at"]).otherwise(s["end"])
+
+    def step(s: Column, symbol: Column) -> Column:
+        enters, leaves, counts = symbol["enters"], symbol["leaves"], s["counts"]
+        more, less = count(counts, enters), count(counts, leaves)
+        left = F.when(leaves > 0, F.overlay(counts, F.char(less + (ord(NONE) - 1)), leaves, F.lit(1))).otherwise(counts)
+        change = F.element_at(_growth(), more + 1) - F.when(leaves > 0, F.element_at(_growth(), less)).otherwise(0.0)
+        start, end = stretch(s)
         return F.struct(
-            counts.alias("counts"),
-            total.alias("total"),
-            F.when(hot, F.coalesce(s["start"], i - WINDOW)).otherwise(s["start"]).alias("start"),
-            F.when(hot, i).otherwise(s["end"]).alias("end"),
+            F.when(enters == leaves, counts).otherwise(F.overlay(left, F.char(more + (ord(NONE) + 1)), enters, F.lit(1))).alias("counts"),
+            (s["total"] + F.when(enters == leaves, 0.0).otherwise(change)).alias("total"),
+            s["most"].alias("most"),
+            (s["at"] + 1).alias("at"),
+            start.alias("start"),
+            end.alias("end"),
         )
 
     empty = F.struct(
-        F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"),
+        F.lit(NONE * len(ALPHABET)).alias("counts"),
         F.lit(0.0).alias("total"),
+        most.alias("most"),
+        F.lit(0).alias("at"),
         F.lit(None).cast("int").alias("start"),
         F.lit(None).cast("int").alias("end"),
     )
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(value)), empty, step, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))
-    )
+    return F.aggregate(steps, empty, step, lambda s: F.struct(*[c.alias(name) for c, name in zip(stretch(s), ("start", "end"), strict=True)]))
 
 
 def entropy_spans(candidates: Column, known: Column, allowed: Sequence[str]) -> Column:
@@ -137,8 +153,8 @@ def entropy_spans(candidates: Column, known: Column, allowed: Sequence[str]) ->
             explained = explained | c["value"].rlike(pattern)
         return ~explained
 
-    def stretch(c: Column) -> Column:
-        found = random_stretch(c["value"])
+    def span(s: Column) -> Column:
+        c, found = s["candidate"], s["found"]
         return F.struct(
             (c["start"] + found["start"]).alias("start"),
             F.lit(len(KNOWN)).alias("rank"),
@@ -147,7 +163,8 @@ def entropy_spans(candidates: Column, known: Column, allowed: Sequence[str]) ->
             c["value"].alias("value"),
         )
 
-    return F.filter(F.transform(F.filter(candidates, suspicious), stretch), lambda s: s["end"].isNotNull())
+    searched = F.transform(F.filter(candidates, suspicious), lambda c: F.struct(c.alias("candidate"), random_stretch(c["value"]).alias("found")))
+    return F.transform(F.filter(searched, lambda s: s["found"]["end"].isNotNull()), span)
 
 
 def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
