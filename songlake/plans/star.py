@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songlake.functions import calendar as cal
-from songlake.operators.events import distinct_plays, is_user, play_rows, user_or_null
+from songlake.operators.events import is_user, play_rows, user_or_null
 from songlake.operators.matching import resolve_songs, song_lookup
+from songlake.operators.play_ids import identified_plays
 from songlake.plans import catalog, quality
 from songlake.schemas import (
     ARTISTS_SCHEMA,
@@ -169,18 +170,14 @@ FROM (SELECT DISTINCT ts FROM listen_events WHERE page = 'NextSong' AND ts IS NO
 # ---------------------------------------------------------------- documented fact
 
 
-def fact_songplays(log: DataFrame, dim_s: DataFrame, dim_a: DataFrame) -> DataFrame:
-    """One row per distinct play, resolved to at most one song and artist.
+def fact_rows(log: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per distinct play, resolved to at most one song and artist, with artist and song as logged.
 
-    ``songplay_id`` is unique within a run but not stable between runs.
+    ``songplay_id`` depends on the play alone, see ``operators.play_ids``.
     """
-    p = distinct_plays(log).select(
-        "ts", "userId", "level", "sessionId", "location", "userAgent", "artist", "song"
-    )
-    resolved = resolve_songs(p, song_lookup(dim_s, dim_a))
     d = cal.utc_date("ts")
-    return resolved.select(
-        F.monotonically_increasing_id().alias("songplay_id"),
+    return resolve_songs(identified_plays(log), lookup).select(
+        "songplay_id",
         cal.epoch_ms_to_timestamp("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
         "level",
@@ -191,10 +188,17 @@ def fact_songplays(log: DataFrame, dim_s: DataFrame, dim_a: DataFrame) -> DataFr
         F.col("userAgent").alias("user_agent"),
         F.year(d).alias("year"),
         F.month(d).alias("month"),
+        "artist",
+        "song",
     )
 
 
-# The fact without its run-dependent id, for reference checks.
+def fact_songplays(log: DataFrame, dim_s: DataFrame, dim_a: DataFrame) -> DataFrame:
+    """The song-play fact of a log and a catalog."""
+    return fact_rows(log, song_lookup(dim_s, dim_a)).select(*FACT_COLUMNS)
+
+
+# The fact without its ids, for reference checks.
 FACT_WITHOUT_ID_SQL = f"""
 WITH p AS (SELECT DISTINCT ts, artist, auth, firstName, gender, itemInSession, lastName, length,
                   level, location, method, page, registration, sessionId, song, status,

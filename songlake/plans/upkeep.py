@@ -1,21 +1,18 @@
-"""Upkeep of the stored star schema: checks of keys and references, and erasure of users.
+"""Checks of keys and references of a star schema.
 
-Both work on the tables that ``plans.star.refresh_star_schema`` writes below
-one root folder.
+They work on the tables that ``plans.star.refresh_star_schema`` writes below
+one root folder, or on any five tables with the same columns.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlake.operators.events import is_user
 from songlake.plans.star import read_stored_fact, read_stored_songs
-from songlake.session import fresh_dir, join_path, use_utc
-from songlake.sources.sinks import write_table
+from songlake.session import join_path, use_utc
 
 KEYS = {
     "songs": "song_id",
@@ -31,8 +28,6 @@ REFERENCES = [
     ("songplays", "user_id", "users"),
     ("songplays", "start_time", "time"),
 ]
-# Folder name of a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -82,42 +77,3 @@ def check_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Check keys and references of the five tables stored below ``root``."""
     use_utc(spark)
     return check_tables(stored_tables(spark, root))
-
-
-def _month_is(year: int | None, month: int | None) -> Column:
-    return F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month))
-
-
-def erase_users(spark: SparkSession, root: str, requests: DataFrame) -> None:
-    """Remove the users named in ``requests.user_id`` from the stored users and fact.
-
-    Only months in which they played are written again. The rows that stay
-    are first written aside, since a table cannot be read while it is
-    replaced. Null and empty ids name nobody; unknown ids change nothing.
-    """
-    use_utc(spark)
-    erased = requests.where(is_user("user_id")).select("user_id").distinct()
-    aside = fresh_dir(spark, "erasure")
-
-    users_path = join_path(root, "dim_users")
-    users = spark.read.parquet(users_path)
-    if not users.join(erased, "user_id", "left_semi").isEmpty():
-        write_table(users.join(erased, "user_id", "left_anti").select(*users.columns), join_path(aside, "users"))
-        write_table(spark.read.schema(users.schema).parquet(join_path(aside, "users")), users_path)
-
-    fact_path = join_path(root, "fact_songplays")
-    fact = read_stored_fact(spark, fact_path)
-    months = fact.join(erased, "user_id", "left_semi").select("year", "month").distinct().collect()
-    if not months:
-        return
-    touched = fact.where(reduce(or_, [_month_is(*m) for m in months]))
-    kept_path = join_path(aside, "fact")
-    write_table(touched.join(erased, "user_id", "left_anti").select(*fact.columns), kept_path)
-    kept = spark.read.schema(fact.schema).parquet(kept_path)
-    left = {tuple(m) for m in kept.select("year", "month").distinct().collect()}
-    rows = kept.hint("rebalance", "year", "month").write.mode("overwrite")
-    rows.option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(fact_path)
-    # A month without any row left is not replaced by the write above.
-    for year, month in {tuple(m) for m in months} - left:
-        folder = [f"{k}={NULL_PARTITION if v is None else v}" for k, v in (("year", year), ("month", month))]
-        write_table(kept.drop("year", "month").limit(0), join_path(fact_path, *folder))

@@ -18,6 +18,7 @@ OBJECT = '{"a": 1}'
 TEXTS = {
     OBJECT: True, f" {OBJECT}\n": True, f"{OBJECT}\r\n": True, f"\t{OBJECT}\t": True, '{\n "a": 1\n}\n': True, f"{OBJECT}{OBJECT}": False,
     f"{OBJECT},{OBJECT}": False, f"{OBJECT} x": False, "[1]": False, '{"a": 1': False, "": False, " \r\n": False, "1": False,
+    f"{OBJECT}]": False, f"{OBJECT}] x": False, f"{OBJECT}],[3": False, f"{OBJECT},1]": False, f"{OBJECT}]]": False, '{"a": 1, "a": 2}': False,
 }
 
 

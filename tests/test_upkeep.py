@@ -38,18 +38,3 @@ def test_checks_report_damage(spark, lake_small, scratch):
     before = failures(checks).get(("songplays", "user_id", "reference"), 0)
     assert found["songplays", "user_id", "reference"] == before + plays
     assert found["artists", "artist_id", "key"] == 2
-
-
-def test_erased_users_leave_every_file(spark, lake_small, scratch):
-    fact = star.star_schema_refresh(spark, lake_small, out_root=scratch)
-    rows = fact.collect()
-    # Everybody who played in the last month, so that it may lose all its rows, and ids that name nobody.
-    last = max((r.year, r.month) for r in rows if r.year)
-    names = {r.user_id for r in rows if (r.year, r.month) == last and r.user_id}
-    requests = spark.createDataFrame([(n,) for n in [*names, *names, "", None, "nobody"]], "user_id string")
-    for _ in range(2):
-        upkeep.erase_users(spark, scratch, requests)
-        left = star.read_stored_fact(spark, f"{scratch}/fact_songplays").collect()
-        assert sorted(map(str, left)) == sorted(str(r) for r in rows if r.user_id not in names)
-        users = {r.user_id for r in spark.read.parquet(f"{scratch}/dim_users").collect()}
-        assert users and not users & names
