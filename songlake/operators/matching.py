@@ -61,3 +61,16 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, spread_by: list[
     part = F.pmod(F.xxhash64(*spread_by), F.lit(parts))
     repeated = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     return rows.withColumn("_part", part).join(repeated, [key, "_part"]).drop("_part")
+
+
+def changed_matches(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Titles whose song differs between two lookups: ``_lk_artist``, ``_lk_title``, and the ids ``old`` and ``new``, null for no match."""
+    names = ["_lk_artist", "_lk_title"]
+    old = before.select(*names, F.struct("song_id", "artist_id").alias("old"))
+    new = after.select(*names, F.struct("song_id", "artist_id").alias("new"))
+    return old.join(new, names, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+
+
+def current_files(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """All song files: those that arrived replace earlier ones of the same path."""
+    return arrived.unionByName(earlier.join(arrived.select("file_path"), "file_path", "left_anti"))

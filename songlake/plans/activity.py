@@ -400,6 +400,50 @@ FROM d LEFT JOIN g USING (h)
 """
 
 
+def concurrent_plays(log: DataFrame) -> DataFrame:
+    """Most plays at one instant of each UTC day, and the first such instant.
+
+    Starts and ends are summed per instant. Running totals are formed within
+    clock hours, on top of the total of all hours before, so no task gets more than
+    the instants of one hour, however many plays they have.
+    """
+    seconds = F.when(~F.isnan("length") & (F.abs("length") != float("inf")), F.floor("length"))
+    p = distinct_plays(log).select("ts", (F.col("ts") + seconds * 1000).alias("end")).where(seconds >= 1)
+    changes = p.select(F.explode(F.array(F.struct(F.col("ts").alias("at"), F.lit(1).alias("n")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("n")))).alias("c"))
+    instants = changes.groupBy("c.at").agg(F.sum("c.n").alias("n")).withColumn("h", cal.hour_start_ms("at"))
+    per_hour = instants.groupBy("h").agg(F.sum("n").alias("n"))
+    span = per_hour.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
+    # One row per clock hour of the log's span: bounded by time, not by data.
+    hours = span.select(F.explode(F.sequence("lo", "hi", F.lit(cal.MS_PER_HOUR).cast("long"))).alias("h"))
+    earlier = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.join(per_hour, "h", "left").select("h", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n"))
+    # Each hour starts with the plays that still run.
+    steps = instants.select("h", "at", "n").unionByName(hours.select("h", F.col("h").alias("at"), "n")).groupBy("h", "at").agg(F.sum("n").alias("n"))
+    so_far = Window.partitionBy("h").orderBy("at")
+    running = steps.select("at", F.sum("n").over(so_far).alias("plays")).where("plays > 0")
+    peak = F.max(F.struct("plays", (-F.col("at")).alias("before"))).alias("peak")
+    return running.groupBy(cal.utc_date("at").alias("day")).agg(peak).select(
+        "day", F.col("peak.plays").alias("peak_plays"), cal.epoch_ms_to_timestamp(-F.col("peak.before")).alias("peak_time")
+    )
+
+
+def peak_concurrent_plays(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How many songs play at once at each day's peak."""
+    use_utc(spark)
+    return concurrent_plays(tables.listen_events(spark, lake_dir))
+
+
+PEAK_CONCURRENT_PLAYS_SQL = f"""
+WITH p AS (SELECT ts AS a, ts + 1000 * CAST(floor(length) AS BIGINT) AS b FROM ({DISTINCT_PLAYS_SQL})
+           WHERE ts IS NOT NULL AND isfinite(length) AND length >= 1),
+c AS (SELECT a AS t, 1 AS n FROM p UNION ALL SELECT b, -1 FROM p UNION ALL
+      SELECT unnest(range((SELECT min(a) FROM p) // 86400000 * 86400000, (SELECT max(b) FROM p), 86400000)), 0),
+r AS (SELECT t, sum(sum(n)) OVER (ORDER BY t) AS plays FROM c GROUP BY t)
+SELECT CAST(epoch_ms(t) AS DATE) AS day, CAST(plays AS BIGINT) AS peak_plays, epoch_ms(t) AS peak_time
+FROM r WHERE plays > 0 QUALIFY row_number() OVER (PARTITION BY t // 86400000 ORDER BY plays DESC, t) = 1
+"""
+
+
 def retention_cohorts(log: DataFrame) -> DataFrame:
     p = distinct_plays(log).where(is_user() & F.col("ts").isNotNull())
     active = p.select("userId", cal.week_start("ts").alias("week")).distinct()
