@@ -3,10 +3,12 @@
 Documents are tokenized, closed by an end id, and cut only where they exceed a
 sequence. How the pieces share sequences depends on their lengths alone, so
 the driver packs a count of pieces by length (never more rows than a sequence
-has tokens): it takes the largest length left and finds, by branch and bound,
-the filling of the rest of the sequence with the least waste. A filling is
-used for as many sequences as the counts allow. Where plain best fit needs
-fewer sequences in all, its fillings are taken.
+has tokens). Best fit, and the least waste in each sequence, give first
+solutions. Where they need more sequences than the tokens demand, bin completion looks for a better one:
+it branches on the fillings around the largest length left, passes over fillings that another
+one dominates, cuts branches that waste more than the best solution allows, and goes back
+from choices that lead nowhere. The search ends with the proof that no fewer sequences are
+enough, or after MOST_STEPS steps with the best solution so far.
 
 The result is a short list of patterns. Spark numbers the pieces of each
 length, and the number tells a piece its sequence and its place there. Hot
@@ -40,6 +42,9 @@ KNOWN_WORDS = 300_000
 #: Pieces of a length that one task numbers.
 SLICE_ROWS = 100_000
 
+#: Steps of the search for fewer sequences. Packing is a hard problem: some counts can't be settled in any useful time.
+MOST_STEPS = 300_000
+
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -155,10 +160,125 @@ def patterns(counts: np.ndarray, sequence: int) -> list[tuple[int, list[int]]]:
     """How often to use which lengths together, until the counts are used up.
 
     The least waste in every sequence can use up small pieces that later ones
-    need, so best fit is tried as well, and the way with fewer sequences taken.
+    need, so best fit is tried as well, and the better of both is where the search starts.
     """
     ways = [fillings(counts, sequence, way) for way in (fill, best_fit)]
-    return min(ways, key=lambda found: sum(times for times, _ in found))
+    return complete_bins(counts, sequence, min(ways, key=n_sequences))
+
+
+def n_sequences(found: list[tuple[int, list[int]]]) -> int:
+    return sum(times for times, _ in found)
+
+
+def least_sequences(left: dict[int, int], sequence: int) -> int:
+    """No packing needs fewer: the tokens have to fit, and two pieces of over half a sequence can't share one."""
+    tokens = sum(length * n for length, n in left.items())
+    return max(-(-tokens // sequence), sum(n for length, n in left.items() if 2 * length > sequence))
+
+
+def dominated(filling: tuple[int, ...], waste: int, left: dict[int, int]) -> bool:
+    """True if an unused piece could stand for some smaller ones, which are never harder to place elsewhere."""
+    sums = 1  # bit n: some pieces of the filling add up to n
+    for length in filling:
+        sums |= sums << length
+    room = (1 << waste) - 1
+    for length, n in left.items():
+        if n > filling.count(length) and (length <= waste or sums >> length - waste & room):
+            return True
+    return False
+
+
+class Search:
+    """Counts the steps of a search and says when they are used up."""
+
+    def __init__(self, most: int) -> None:
+        self.left = most
+
+    def over(self) -> bool:
+        self.left -= 1
+        return self.left < 0
+
+    def fillings(self, room: int, left: dict[int, int], most_waste: int) -> list[tuple[int, tuple[int, ...]]]:
+        """(waste, lengths) of all undominated ways to fill ``room``, the least waste first."""
+        lengths = sorted((length for length in left if length <= room), reverse=True)
+        smaller = [0]
+        for length in reversed(lengths):
+            smaller.append(smaller[-1] + length * left[length])
+        smaller.reverse()  # tokens in pieces from this length down
+        found = []
+        open_ways: list[tuple[int, int, tuple[int, ...]]] = [(0, room, ())]
+        while open_ways and not self.over():
+            at, rest, chosen = open_ways.pop()
+            if rest - smaller[at] > most_waste:
+                continue
+            while at < len(lengths) and lengths[at] > rest:
+                at += 1
+            if at == len(lengths):
+                if rest <= most_waste and not dominated(chosen, rest, left):
+                    found.append((rest, chosen))
+                continue
+            length = lengths[at]
+            for copies in range(min(left[length], rest // length) + 1):
+                open_ways.append((at + 1, rest - copies * length, chosen + (length,) * copies))
+        return sorted(found)
+
+    def branches(self, left: dict[int, int], sequence: int, spare: Callable[[], int]) -> Iterator[tuple[int, int, list[int]]]:
+        """Ways to go on: a filling around the largest piece, and for how many sequences.
+
+        Before each stands how far it is from the first choice, the filling with the least waste as often as possible.
+        """
+        largest = max(left)
+        others = left | {largest: left[largest] - 1}
+        for place, (waste, filling) in enumerate(self.fillings(sequence - largest, {k: n for k, n in others.items() if n}, spare())):
+            lengths = [largest, *filling]
+            most = min(left[k] // lengths.count(k) for k in set(lengths))
+            for times in range(most, 0, -1):
+                if waste * times <= spare():
+                    yield place + most - times, times, lengths
+
+
+def complete_bins(
+    counts: np.ndarray, sequence: int, first: list[tuple[int, list[int]]], most_steps: int = MOST_STEPS
+) -> list[tuple[int, list[int]]]:
+    """The first solution, or one with fewer sequences if the search finds it.
+
+    Solutions near the first choices come first: the search is repeated with one more departure from them
+    allowed each time, until no branch is left out for having too many.
+    """
+    pieces = {int(length): int(counts[length]) for length in np.flatnonzero(counts)}
+    best, fewest = first, n_sequences(first)
+    enough = least_sequences(pieces, sequence)
+    search = Search(most_steps)
+
+    def opened(left: dict[int, int], used: int, departures: int) -> tuple:
+        tokens = sum(length * n for length, n in left.items())
+        # What can be wasted from here on in a solution better than the best.
+        return left, used, departures, search.branches(left, sequence, lambda: (fewest - 1 - used) * sequence - tokens)
+
+    departures, left_out = 0, fewest > enough
+    while left_out and fewest > enough and search.left > 0:
+        left_out = False
+        path: list[tuple[int, list[int]]] = []
+        levels = [opened(pieces, 0, departures)]
+        while levels and fewest > enough and not search.over():
+            left, used, allowed, branches = levels[-1]
+            del path[len(levels) - 1 :]
+            departs, times, lengths = next(branches, (0, 0, []))
+            if not times:
+                levels.pop()
+                continue
+            if departs > allowed:
+                left_out = True
+                continue
+            rest = {k: n - times * lengths.count(k) for k, n in left.items()}
+            rest = {k: n for k, n in rest.items() if n}
+            path.append((times, lengths))
+            if not rest and used + times < fewest:
+                best, fewest = list(path), used + times
+            elif rest and used + times + least_sequences(rest, sequence) < fewest:
+                levels.append(opened(rest, used + times, allowed - departs))
+        departures += 1
+    return best
 
 
 def fillings(counts: np.ndarray, sequence: int, way: Callable[[int, np.ndarray], list[int]]) -> list[tuple[int, list[int]]]:
