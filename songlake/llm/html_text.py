@@ -7,8 +7,7 @@ that prose has are content, and so are long blocks in any language. Short
 blocks, titles and lists are left open, and
 the second pass gives them the label of the nearest decided block of the same
 region. A page that marks its article or main region has its text there:
-blocks outside are boilerplate, and open blocks in a region without decided
-ones are content.
+blocks outside are boilerplate, and open blocks inside are content.
 
 Script, style and comments never become blocks. Character references are
 decoded, white space in a block becomes one space, and the content blocks are
@@ -22,7 +21,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,24 +36,26 @@ STOP_WORDS = frozenset(
     """.split()
 )
 #: Elements whose text is never part of the article.
-FURNITURE = frozenset("head nav header footer aside form button select menu dialog".split())
-#: The same by an element's class, id or role: names made of these words, to which words for place and form can be added.
-#: A name with any other word, such as with-sidebar or has-header, only tells what else the page has.
-FURNITURE_WORD = (
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|masthead|menu|nav\w*|newsletter|notices?|"
-    r"popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|complementary|contentinfo|search)"
+FURNITURE = frozenset("head nav header footer aside button select menu dialog".split())
+#: The same by an element's class, id or role. A name is read part by part: blog-sidebar, sidebarWrapper and sidebar_2 all have
+#: the part sidebar. Parts of the first kind also stand in names of wrappers around a whole page, such as layout-sidebar.
+LAYOUT_PART = re.compile(r"headers?|nav(bar|igation|list|menu|links?)?|side(bars?|nav)?|toolbars?")
+OTHER_PART = re.compile(
+    r"ad(s|v|sense|slots?|units?|box|block|wrap|vert\w*)?|banners?|breadcrumbs?|comment(s|ers?|list|form|thread|box|section|area)?|disqus|replies|"
+    r"consent|cookies?(bar|banner|notice)?|gdpr|modals?|newsletters?|notices?|popups?|promo\w*|sponsor\w*|subscri\w*|complementary|contentinfo|"
+    r"footers?|menus?|masthead|related|shar(e|ing)|social|search"
 )
-ADDED_WORD = (
-    r"(?:site|page|main|global|primary|secondary|top|bottom|left|right|mobile|sticky|post|posts|article|articles|stories|user|"
-    r"area|bar|block|body|box|button|buttons|container|content|form|icons?|inner|item|items|links?|list|media|module|panel|section|"
-    r"copyright|pills|reply|respond|row|signup|slot|tabs|text|toggle|unit|widget|wrap|wrapper|\d+)"
-)
-FURNITURE_NAMES = re.compile(rf"(?:^|(?<=\s))(?:{ADDED_WORD}[_-]+)*{FURNITURE_WORD}(?:[_-]+(?:{ADDED_WORD}|{FURNITURE_WORD}))*(?=$|\s)", re.I)
-#: How surely an element is furniture: not at all; an article element in an element named like it; by name; by element.
-FREE, DOUBTFUL, NAMED, SURE = range(4)
+PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+#: After these parts a name tells what else the page has or lacks: with-sidebar, no-comments.
+ABOUT_OTHERS = frozenset("with without has have no not non is hide show".split())
+#: How surely an element is furniture: not at all; an article element in an element named like it; by a name that wrappers
+#: have too, or as a form, which can hold a whole page; by another name; by element.
+FREE, DOUBTFUL, LAYOUT, NAMED, SURE = range(5)
 REGIONS = frozenset(["article", "main"])
 #: Elements that stay open until their end tag; they can hold furniture or the article.
-CONTAINERS = FURNITURE | REGIONS | frozenset("body div section ul ol dl table figure details blockquote p".split())
+CONTAINERS = FURNITURE | REGIONS | frozenset("body form div section ul ol dl table figure details blockquote p".split())
+#: Elements with running text; in an article they can consist of a link.
+TEXT_ELEMENTS = frozenset("p blockquote figcaption dd h1 h2 h3 h4 h5 h6".split())
 #: Elements within a line; their tags don't end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 
@@ -75,6 +76,19 @@ class Block:
     linked: int  # characters inside links
     furniture: int  # FREE to SURE
     region: int  # number of the article or main element around it, 0 outside
+    element: str  # the last element that began before it
+
+
+def named_like(names: str) -> int:
+    """How surely an element with these class names, ids and roles is furniture."""
+    found = FREE
+    for name in names.split():
+        for part in PARTS.findall(name):
+            part = part.lower()
+            if part in ABOUT_OTHERS:
+                break
+            found = max(found, NAMED * bool(OTHER_PART.fullmatch(part)), LAYOUT * bool(LAYOUT_PART.fullmatch(part)))
+    return found
 
 
 def blocks(page: str) -> list[Block]:
@@ -82,13 +96,14 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     texts: list[str] = []
     linked = regions = in_link = 0
+    element = ""
     open_elements: list[tuple[str, int, int]] = [("", FREE, 0)]  # name, furniture, region
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            found.append(Block(text, linked, *open_elements[-1][1:]))
+            found.append(Block(text, linked, *open_elements[-1][1:], element))
         texts.clear()
         linked = 0
 
@@ -106,6 +121,7 @@ def blocks(page: str) -> list[Block]:
         if name in INLINE:
             continue
         close_block()
+        element = "" if tag[1] else name
         if tag[1]:
             for depth in range(len(open_elements) - 1, 0, -1):
                 if open_elements[depth][0] == name:
@@ -116,16 +132,18 @@ def blocks(page: str) -> list[Block]:
                 open_elements.pop()
             _, furniture, region = open_elements[-1]
             names = " ".join("".join(n) for n in NAMES.findall(tag[3])) if tag[3] else ""
-            named = bool(names and name != "body" and FURNITURE_NAMES.search(names))
+            named = named_like(names) if name != "body" else FREE
             if name in REGIONS and not region:
                 regions += 1
                 region = regions
             if name in FURNITURE:
                 furniture = SURE
+            elif name == "form":
+                furniture = max(furniture, LAYOUT)
             elif name not in REGIONS:
-                furniture = max(furniture, NAMED * named)
-            elif furniture == NAMED and not named:
-                furniture = FREE if name == "main" else DOUBTFUL
+                furniture = max(furniture, named)
+            elif furniture in (LAYOUT, NAMED) and not named:
+                furniture = DOUBTFUL if name == "article" else FREE
             open_elements.append((name, furniture, region))
     texts.append(page[at:])
     close_block()
@@ -143,7 +161,7 @@ def decided(block: Block, has_region: bool, long_text: int) -> bool | None:
     if block.furniture or (has_region and not block.region):
         return False
     if block.linked > LINKS_AT_LEAST * len(block.text):
-        return False
+        return None if block.region and block.element in TEXT_ELEMENTS else False
     long = len(block.text) >= LONG_BLOCK and prose(block) >= STOP_WORDS_AT_LEAST
     return True if long or len(block.text) >= long_text else None
 
@@ -159,6 +177,13 @@ def main_text(page: str | None) -> str:
     """The page's content blocks, joined by a space."""
     found = blocks(page or "")
     long_text = text_length(found)
+    # A layout element is a wrapper if it has text and the rest of the page none.
+    if not any(b.furniture <= DOUBTFUL and decided(b, False, long_text) for b in found):
+        inside = [b for b in found if b.furniture == LAYOUT]
+        if any(decided(replace(b, furniture=FREE), False, long_text) for b in inside):
+            for block in inside:
+                block.furniture = FREE
+            long_text = text_length(found)
     # Articles in an element named like furniture are teasers or comments if the page has an article elsewhere.
     if any(b.furniture == DOUBTFUL for b in found) and not any(b.region and decided(b, True, long_text) for b in found):
         for block in found:
@@ -174,7 +199,7 @@ def main_text(page: str | None) -> str:
             region = found[i].region
             if labels[i] is None and region in last:
                 nearest[i].append(last[region])
-            elif labels[i] is not None and not found[i].furniture:
+            elif labels[i] is not None and not found[i].furniture and (labels[i] or not region):
                 last[region] = i
     content = []
     for i, block in enumerate(found):

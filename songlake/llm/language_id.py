@@ -18,7 +18,6 @@ Repeated rows get equal results; extra columns are ignored.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -56,7 +55,7 @@ def language_samples(labelled: DataFrame) -> dict[str, str]:
     samples: dict[str, str] = {}
     for row in sorted(rows.collect()):
         samples[row["lang"]] = f"{samples.get(row['lang'], '')} {row['text']}"
-    return {lang: text for lang, text in sorted(samples.items()) if re.search(r"[^\W\d_]", text)}
+    return {lang: text for lang, text in sorted(samples.items()) if any(map(str.isalpha, text))}
 
 
 def symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +157,6 @@ def identify(
     """
     known = tuple(sorted(samples.items()))
     codes = np.array([lang for lang, _ in known], object)
-    letter = re.compile(r"[^\W\d_]")
     given = docs.select(*keep, F.col("text").alias("_text"))
     columns = [*keep, *names]
 
@@ -167,7 +165,7 @@ def identify(
             texts = batch["_text"]
             lang = np.full(len(texts), UNKNOWN, object)
             score = np.zeros(len(texts))
-            readable = np.array([bool(known) and text is not None and letter.search(text) is not None for text in texts.to_pylist()], bool)
+            readable = np.array([bool(known) and text is not None and any(map(str.isalpha, text)) for text in texts.to_pylist()], bool)
             if readable.any():
                 cost = phrase_bits(texts.filter(pa.array(readable)), known)
                 lang[readable] = codes[cost.argmin(axis=1)]

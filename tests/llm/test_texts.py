@@ -146,6 +146,8 @@ def test_texts_without_letters_have_no_language(odd_docs, no_docs):
     assert {i for i, r in found.items() if r["lang_pred"] == "und"} == unknown
     assert all(0 <= r["score"] <= 1 for r in found.values())
     assert {r["lang_pred"] for r in language_id.identify(odd_docs, {}).collect()} == {"und"}
+    numbers = odd_docs.limit(2).select(F.lit(1).alias("doc_id"), F.explode(F.array(F.lit("² ½"), F.lit("① ③ _"))).alias("text"))
+    assert {r["lang_pred"] for r in language_id.identify(numbers, {"en": prose(5, 200)}).collect()} == {"und"}
     assert language_id.language_samples(no_docs) == {}
 
 
@@ -177,3 +179,38 @@ def test_formatted_conversations_read_back(spark):
 
 def test_no_conversations(spark):
     assert chat_format.conversation_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+PROSE = "The river is quiet and the lamp is on the stone of the old house."
+
+
+@pytest.mark.parametrize(
+    "name",
+    "reader-comments comment-thread commentsWrapper blog-sidebar sidebarWrapper gdpr-banner google-ad ad_unit-3 adsense cookieNotice site-notice "
+    "newsletter-signup article-comments user-comments-list sponsored-content promo-box main-nav breadcrumb share-buttons related-posts".split(),
+)
+def test_furniture_is_told_by_any_part_of_its_name(name):
+    page = f"<article><p>{PROSE}</p><div class='{name}'><p>It was the best of all that I have read in the paper.</p></div><p>So it ends.</p></article>"
+    assert html_text.main_text(page) == f"{PROSE} So it ends."
+
+
+@pytest.mark.parametrize("name", ["layout with-sidebar", "has-header", "no-comments", "layout-sidebar", "commentary", "footnotes", "shadow", "navy", "page"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_wrappers_keep_their_text(name, element):
+    assert html_text.main_text(f"<body><div class='{name}'><{element}><p>{PROSE}</p></{element}></div></body>") == PROSE
+
+
+def test_forms_links_and_short_sentences_of_an_article():
+    assert html_text.main_text(f"<form id=aspnet><nav>Home</nav><article><p>{PROSE}</p></article></form>") == PROSE
+    assert html_text.main_text(f"<form><div><p>{PROSE}</p></div></form>") == PROSE
+    linked = f"<article><p>{PROSE}</p><p><a href=/x>The whole report on the river</a></p><p>Read it.</p><ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul></article>"
+    assert html_text.main_text(linked) == f"{PROSE} The whole report on the river Read it."
+
+
+def test_text_of_odd_pages(spark):
+    rows = [(1, None, None, "x"), (2, "u", "", "x"), (3, "u", PAGE, None), (3, "u", PAGE, None), (4, "u", "<div>" * 3000 + PROSE, "x"), (5, "u", "a < b & c &amp &#0;", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
+    assert found[1] == found[2] == "" and found[4] == PROSE and found[3].startswith("Café") and found[5].startswith("a < b & c &")
+    assert html_text.extract_text(pages).count() == 6
+    assert html_text.extract_text(pages.where("false")).count() == 0
