@@ -25,6 +25,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from songlake.llm.common import in_slices, stored
 from songlake.operators.ordered import sequence_numbers
 
 END = b"\0\0\0\0"
-#: Words whose ids a task remembers.
+#: Words whose ids a Python worker remembers, and as many from before that.
 KNOWN_WORDS = 300_000
 #: Pieces of a length that one task numbers.
 SLICE_ROWS = 100_000
@@ -60,11 +61,15 @@ class WordIds(dict):
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        self.earlier: dict[bytes, bytes] = {}
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.as_stored = str.maketrans({letter: split(letter)[0][0] for letter in self.LETTERS})
         self.plain = re.compile(f"([{self.LETTERS}]+)([].,:;!?()[#*$%&|-]*)").fullmatch
 
     def __missing__(self, word: bytes) -> bytes:
+        if word in self.earlier:
+            self[word] = self.earlier[word]
+            return self[word]
         text = word.decode()
         parts = self.plain(text.lower())
         if not parts:
@@ -80,10 +85,17 @@ class WordIds(dict):
     def of_text(self, text: bytes) -> bytes:
         """The text's ids. The vocabulary drops white space and never joins words over it."""
         if len(self) > KNOWN_WORDS:
+            self.earlier = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """Kept from task to task, since frequent words come in all of them."""
+    return WordIds(vocabulary)
+
+
 def cut_pieces(docs: DataFrame, vocabulary: str, sequence: int) -> DataFrame:
     """Pieces of every document: number, start, length, checksum, ids, and a number for the row."""
     columns = {
@@ -92,7 +104,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, sequence: int) -> DataFrame:
     }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary)  # for this task alone, so that its memory ends with it
+        words = word_ids(vocabulary)
         number = TaskContext.get().partitionId() << 33
         for batch in in_slices(batches):
             rows = []
