@@ -7,13 +7,13 @@ progress in a checkpoint folder, so a stopped job restarts where it left off.
 Two kinds of jobs:
 
 * Duplicate removal is a native stateful operator (``dropDuplicates`` with
-  the first arrival kept).
+  the first arrival kept), and so are the hourly counts and sessions of
+  ``streaming.windows``.
 * ``foreachBatch`` jobs keep stored tables current: the song-play fact, the
-  users table, daily active users, and the hourly counts and sessions of
-  ``streaming.windows``. Every write of a micro-batch is keyed by its batch
-  id, so a batch that is replayed after a failure replaces its own earlier,
-  partial output instead of adding to it. Together with the checkpointed
-  offsets this gives exactly-once results.
+  users table and daily active users. Every write of a micro-batch is keyed
+  by its batch id, so a batch that is replayed after a failure replaces its
+  own earlier, partial output instead of adding to it. Together with the
+  checkpointed offsets this gives exactly-once results.
 
 Repeated deliveries of an event (equal in every column but ``log_file``) are
 removed by a streaming ``dropDuplicates`` before the batch function sees the
@@ -62,12 +62,10 @@ def start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return w.start()
 
 
-def read_or_none(spark: SparkSession, path: str, schema=None, table: str | None = None) -> DataFrame | None:
-    """A stored table, or the folders of ``table`` that match ``path``; None where there are none."""
+def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """A stored table; None where there is none."""
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
-        if table:
-            reader = reader.option("basePath", table)
         return reader.parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
@@ -94,7 +92,7 @@ def dedup_events(
 
     The state holds one key per distinct event seen so far.
     """
-    _large_state(log_stream.sparkSession)
+    large_state(log_stream.sparkSession)
     first = first_deliveries(log_stream, plays_only=False)
     return start(
         first.writeStream.format("parquet").option("path", out_path).outputMode("append"),
@@ -103,7 +101,7 @@ def dedup_events(
     )
 
 
-def _large_state(spark: SparkSession) -> None:
+def large_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (set before a query starts; fixed by its checkpoint)."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
 
@@ -153,7 +151,7 @@ def fact_append(
     ``lookup`` is the catalog lookup of ``operators.matching.song_lookup``,
     fixed for the life of the query.
     """
-    _large_state(log_stream.sparkSession)
+    large_state(log_stream.sparkSession)
     lookup = lookup.persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -251,7 +249,7 @@ def daily_active_users(
     log_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Distinct listeners and plays per UTC day, updated as (late) files arrive."""
-    _large_state(log_stream.sparkSession)
+    large_state(log_stream.sparkSession)
     plays = first_deliveries(log_stream, plays_only=True)
     return start(
         plays.writeStream.foreachBatch(lambda b, i: daily_users_batch(b, i, root)),

@@ -1,234 +1,140 @@
 """Hourly play counts and listening sessions over the log stream, with late rows.
 
 Event time stands at the largest ``ts`` of the files that came before a
-micro-batch, minus seven days. A play behind it is too late and is dropped;
+micro-batch, minus seven days. A play behind it is too late and is left out;
 an hour or session that it has passed can no longer change and is written,
-once. Spark's own watermark lags one batch when it drops late rows, so the
-jobs keep event time themselves:
+once. Each job is a chain of two streaming queries:
 
-* ``marks/batch_id=N`` holds the largest ts up to batch N.
-* ``plays/day=D/batch_id=N`` holds the plays that batch N brought in time.
-* ``closed/batch_id=N`` holds the hours or sessions that batch N completed.
+1. ``take_in_*`` reads one log file per batch, drops what is too late and
+   every repeated delivery of an event, and appends the rest to ``events``.
+   Its state holds the events of the last seven days.
+2. ``count_hours`` and ``count_sessions`` read ``events`` and count by Spark's
+   own time windows, whose state holds only what is still open.
 
-Each batch reads only the days that event time moved over, so the cost of a
-batch does not grow with the age of the log. Duplicates of an event share its
-ts, so they are removed when its day is read. Everything a batch writes
-replaces what an earlier attempt of the same batch left behind, and a batch
-reads only what earlier batches wrote: a restart changes nothing.
+The second query sees the batches of the first whole, so its event time is
+never ahead of theirs and it drops nothing. Both keep their progress in a
+checkpoint, so a restart changes nothing.
 
-A finished log closes no further hours by itself. ``close_hours`` and
-``close_sessions`` write what is still open once the last file is in.
+Event time stops with the log, and the last hours and sessions stay open. For
+a finished log, ``end_log`` adds a file with a single row far in the future,
+which is no play and closes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from songlake.functions import calendar as cal
-from songlake.operators.events import is_user, play_rows
+from songlake.operators.events import PLAY_PAGE, is_user
 from songlake.schemas import EVENT_COLUMNS, LISTEN_EVENTS_SCHEMA
 from songlake.session import join_path, use_utc
-from songlake.streaming.jobs import read_or_none, start
-
-LATE_MS = 7 * cal.MS_PER_DAY
-GAP_MS = cal.MS_PER_HOUR // 2
-MAX_LISTED_DAYS = 60
-BEGINNING, END = -(1 << 62), 1 << 62
-
-_MARK = T.StructType([T.StructField("top", T.LongType())])
-_PLAYS = T.StructType(
-    [LISTEN_EVENTS_SCHEMA[c] for c in EVENT_COLUMNS]
-    + [T.StructField("day", T.LongType()), T.StructField("batch_id", T.LongType())]
-)
-# The plays of one user, log session and half hour.
-_CELLS = T.StructType(
-    [
-        T.StructField("userId", T.StringType()),
-        T.StructField("slot", T.LongType()),
-        T.StructField("sessionId", T.LongType()),
-        T.StructField("first", T.LongType()),
-        T.StructField("last", T.LongType()),
-        T.StructField("plays", T.LongType()),
-    ]
-)
-
-
-def _batch(root: str, name: str, batch_id: int) -> str:
-    return join_path(root, name, f"batch_id={batch_id}")
-
-
-def _top_until(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    """The largest ts that batches up to ``batch_id`` have seen."""
-    if batch_id < 0:
-        return None
-    return spark.read.schema(_MARK).parquet(_batch(root, "marks", batch_id)).first()["top"]
-
-
-def _last_batch(spark: SparkSession, root: str) -> int:
-    marks = spark.read.schema("top long, batch_id long").parquet(join_path(root, "marks"))
-    return marks.agg(F.max("batch_id")).first()[0]
-
-
-def _start_of(ts, length: int):
-    """Start of the period of ``length`` ms that holds ``ts``."""
-    return ts - F.pmod(ts, F.lit(length))
-
-
-def _event_time(top: int | None) -> int:
-    return BEGINNING if top is None else top - LATE_MS
-
-
-def _advance(batch: DataFrame, batch_id: int, root: str) -> tuple[int, int]:
-    """Event time before and after a batch; the new mark is stored."""
-    spark = batch.sparkSession
-    before = _top_until(spark, root, batch_id - 1)
-    newest = batch.agg(F.max("ts")).first()[0]
-    after = max((t for t in (before, newest) if t is not None), default=None)
-    mark = spark.range(0, 1, 1, numPartitions=1).select(F.lit(after).cast("long").alias("top"))
-    mark.write.mode("overwrite").parquet(_batch(root, "marks", batch_id))
-    return _event_time(before), _event_time(after)
-
-
-def _store_plays(plays: DataFrame, batch_id: int, root: str) -> None:
-    day = _start_of(F.col("ts"), cal.MS_PER_DAY)
-    rows = plays.select(*EVENT_COLUMNS, day.alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("day", "batch_id").parquet(join_path(root, "plays"))
-
-
-def _plays_between(spark: SparkSession, root: str, batch_id: int, low: int, high: int) -> DataFrame:
-    """Distinct stored plays with low <= ts < high."""
-    if high - low > MAX_LISTED_DAYS * cal.MS_PER_DAY:
-        days = "*"  # the first and last step of a log, or a ts far off
-    else:
-        first = low - low % cal.MS_PER_DAY
-        days = "{" + ",".join(str(d) for d in range(first, high + 1, cal.MS_PER_DAY)) + "}"
-    # Only these folders are listed; there may be none.
-    table = join_path(root, "plays")
-    stored = read_or_none(spark, join_path(table, f"day={days}"), _PLAYS, table)
-    if stored is None:
-        stored = spark.createDataFrame([], _PLAYS)
-    rows = stored.where((F.col("batch_id") <= batch_id) & (F.col("ts") >= low) & (F.col("ts") < high))
-    return rows.select(*EVENT_COLUMNS).distinct()
+from songlake.streaming.jobs import large_state, read_log_stream, start
 
+LATE = "7 days"
+#: Spark drops rows and closes sessions up to and including event time; a play exactly at the limit is in time.
+LATE_PLAY = "7 days 1 millisecond"
+GAP = "30 minutes"
+END_OF_LOG_MS = 253_402_300_799_000  # 9999-12-31 23:59:59 UTC
 
-# ---------------------------------------------------------------- hours
+#: Whether late rows are told by the event time of the current batch (false) or of the one before it.
+LATE_BY_PREVIOUS_BATCH = "spark.sql.streaming.statefulOperator.allowMultiple"
 
+_EVENTS = T.StructType([LISTEN_EVENTS_SCHEMA[c] for c in EVENT_COLUMNS])
 
-def _hour_floor(ms: int) -> int:
-    return ms - ms % cal.MS_PER_HOUR
 
+def end_log(spark: SparkSession, landing: str) -> None:
+    """Add the file that tells the jobs that no more log files will come."""
+    values = [F.lit(END_OF_LOG_MS if f.name == "ts" else None).cast(f.dataType).alias(f.name) for f in _EVENTS]
+    spark.range(0, 1, 1, numPartitions=1).select(*values).write.parquet(join_path(landing, "log_file=end"))
 
-def _write_hours(spark: SparkSession, root: str, batch_id: int, low: int, high: int, folder: str) -> None:
-    """Count the plays of the clock hours that end after ``low`` and not after ``high``."""
-    plays = _plays_between(spark, root, batch_id, _hour_floor(low), _hour_floor(high))
-    per_hour = plays.groupBy(cal.hour_start_ms("ts").alias("h")).agg(F.count(F.lit(1)).alias("plays"))
-    hours = per_hour.select(cal.epoch_ms_to_timestamp("h").alias("hour_start"), "plays")
-    hours.write.mode("overwrite").parquet(folder)
 
+def _timed(events: DataFrame, late: str) -> DataFrame:
+    timed = events.where(F.col("ts").isNotNull()).withColumn("time", cal.epoch_ms_to_timestamp("ts"))
+    return timed.withWatermark("time", late)
 
-def hourly_plays_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Take in the plays of a micro-batch and write the hours that it completes."""
-    before, after = _advance(batch, batch_id, root)
-    timed = play_rows(batch).where(F.col("ts").isNotNull())
-    _store_plays(timed.where(F.col("ts") >= _hour_floor(before)), batch_id, root)
-    if batch_id == 0 or _hour_floor(after) > _hour_floor(before):
-        _write_hours(batch.sparkSession, root, batch_id, before, after, _batch(root, "closed", batch_id))
 
+def _take_in(events: DataFrame, time_key: str, root: str, available_now: bool) -> StreamingQuery:
+    """Append to ``events`` the first delivery of every event whose ``time_key`` event time has not passed."""
+    spark = events.sparkSession
+    use_utc(spark)
+    large_state(spark)
+    first = events.dropDuplicates([*EVENT_COLUMNS, time_key]).select(*EVENT_COLUMNS)
+    writer = first.writeStream.format("parquet").option("path", join_path(root, "events"))
+    before = spark.conf.get(LATE_BY_PREVIOUS_BATCH)
+    spark.conf.set(LATE_BY_PREVIOUS_BATCH, "false")
+    try:
+        return start(writer, join_path(root, "checkpoints", "events"), available_now)
+    finally:
+        spark.conf.set(LATE_BY_PREVIOUS_BATCH, before)
 
-def hourly_plays(log_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Plays per clock hour (UTC), each hour written once it can no longer change."""
-    use_utc(log_stream.sparkSession)
-    return start(
-        log_stream.writeStream.foreachBatch(lambda b, i: hourly_plays_batch(b, i, root)), checkpoint, available_now
-    )
 
+def _count(windows: DataFrame, name: str, root: str, available_now: bool) -> StreamingQuery:
+    writer = windows.writeStream.format("parquet").option("path", join_path(root, name)).outputMode("append")
+    return start(writer, join_path(root, "checkpoints", name), available_now)
 
-def close_hours(spark: SparkSession, root: str) -> None:
-    """Write the hours still open at the end of a finished log."""
-    last_batch = _last_batch(spark, root)
-    low = _event_time(_top_until(spark, root, last_batch))
-    _write_hours(spark, root, last_batch, low, END, _batch(root, "closed", last_batch + 1))
 
+def _events_taken_in(spark: SparkSession, root: str, late: str) -> DataFrame:
+    use_utc(spark)
+    large_state(spark)
+    return _timed(read_log_stream(spark, join_path(root, "events"), files_per_batch=None, schema=_EVENTS), late)
 
-def read_hours(spark: SparkSession, root: str) -> DataFrame:
-    hours = spark.read.schema("hour_start timestamp, plays long").parquet(join_path(root, "closed"))
-    return hours.select("hour_start", "plays")
 
+def _is_play() -> Column:
+    return F.coalesce(F.col("page") == PLAY_PAGE, F.lit(False))
 
-# ---------------------------------------------------------------- sessions
 
+# ---------------------------------------------------------------- hours
 
-def _sessions(cells: DataFrame) -> DataFrame:
-    """Add ``session`` (its number within the user) and ``session_last`` to every cell.
 
-    Plays of one half hour are never more than the gap apart, so a user's
-    window holds one row per half hour, however many plays there were.
-    """
-    slots = cells.groupBy("userId", "slot").agg(F.min("first").alias("lo"), F.max("last").alias("hi"))
-    by_time = Window.partitionBy("userId").orderBy("slot")
-    opens = F.coalesce(F.col("lo") - F.lag("hi").over(by_time) > GAP_MS, F.lit(False))
-    numbered = slots.withColumn("opens", opens.cast("long")).withColumn("session", F.sum("opens").over(by_time))
-    last = F.max("hi").over(Window.partitionBy("userId", "session"))
-    return cells.join(numbered.select("userId", "slot", "session", last.alias("session_last")), ["userId", "slot"])
+def take_in_hourly(log_stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Take in the events whose clock hour is not yet complete."""
+    events = _timed(log_stream, LATE).withColumn("hour", F.window("time", "1 hour"))
+    return _take_in(events, "hour", root, available_now)
 
 
-def _write_sessions(spark: SparkSession, root: str, batch_id: int, low: int, high: int, target: int) -> None:
-    """Write the sessions that ended by ``high``; carry the others on to the next batch."""
-    plays = _plays_between(spark, root, batch_id, low, high)
-    cells = plays.groupBy("userId", _start_of(F.col("ts"), GAP_MS).alias("slot"), "sessionId").agg(
-        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("plays")
-    )
-    if target > 0:
-        cells = cells.unionByName(spark.read.schema(_CELLS).parquet(_batch(root, "open", target - 1)))
-    cells = _sessions(cells).persist()
-    try:
-        closed = F.col("session_last") + GAP_MS < high
-        sessions = cells.where(closed).groupBy("userId", "session").agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("plays").alias("plays"),
-            F.count_distinct("sessionId").alias("log_sessions"),
-        )
-        sessions.select(
-            F.col("userId").alias("user_id"),
-            cal.epoch_ms_to_timestamp("first").alias("session_start"),
-            cal.epoch_ms_to_timestamp(F.col("last") + GAP_MS).alias("session_end"),
-            "plays",
-            "log_sessions",
-        ).write.mode("overwrite").parquet(_batch(root, "closed", target))
-        cells.where(~closed).select(*_CELLS.fieldNames()).write.mode("overwrite").parquet(_batch(root, "open", target))
-    finally:
-        cells.unpersist()
+def count_hours(spark: SparkSession, root: str, available_now: bool = True) -> StreamingQuery:
+    """Plays per clock hour (UTC), each hour written once it can no longer change."""
+    # Other events count as zero instead of being filtered out, since they move event time on too.
+    events = _events_taken_in(spark, root, LATE)
+    per_hour = events.groupBy(F.window("time", "1 hour")).agg(F.count_if(_is_play()).alias("plays"))
+    hours = per_hour.where(F.col("plays") > 0).select(F.col("window.start").alias("hour_start"), "plays")
+    return _count(hours, "hours", root, available_now)
 
 
-def gap_sessions_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Take in the users' plays of a micro-batch and write the sessions that it closes."""
-    before, after = _advance(batch, batch_id, root)
-    timed = play_rows(batch).where(is_user() & F.col("ts").isNotNull())
-    _store_plays(timed.where(F.col("ts") >= before), batch_id, root)
-    _write_sessions(batch.sparkSession, root, batch_id, before, after, batch_id)
+def read_hours(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("hour_start timestamp, plays long").parquet(join_path(root, "hours"))
 
 
-def gap_sessions(log_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Listening sessions per user, split where more than 30 minutes pass without a play."""
-    use_utc(log_stream.sparkSession)
-    return start(
-        log_stream.writeStream.foreachBatch(lambda b, i: gap_sessions_batch(b, i, root)), checkpoint, available_now
-    )
+# ---------------------------------------------------------------- sessions
+
 
+def take_in_sessions(log_stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Take in the events that are at most seven days behind the files before theirs."""
+    return _take_in(_timed(log_stream, LATE_PLAY), "time", root, available_now)
 
-def close_sessions(spark: SparkSession, root: str) -> None:
-    """Write the sessions still open at the end of a finished log."""
-    last_batch = _last_batch(spark, root)
-    low = _event_time(_top_until(spark, root, last_batch))
-    _write_sessions(spark, root, last_batch, low, END, last_batch + 1)
+
+def count_sessions(spark: SparkSession, root: str, available_now: bool = True) -> StreamingQuery:
+    """Listening sessions per user, split where more than 30 minutes pass without a play."""
+    # Spark leaves out events with an empty window, after they moved event time on.
+    gap = F.when(_is_play() & is_user(), F.lit(GAP)).otherwise(F.lit("0 seconds"))
+    sessions = (
+        _events_taken_in(spark, root, LATE_PLAY)
+        .groupBy(F.session_window("time", gap), "userId")
+        .agg(F.count(F.lit(1)).alias("plays"), F.size(F.collect_set("sessionId")).cast("long").alias("log_sessions"))
+        .select(
+            F.col("userId").alias("user_id"),
+            F.col("session_window.start").alias("session_start"),
+            F.col("session_window.end").alias("session_end"),
+            "plays",
+            "log_sessions",
+        )
+    )
+    return _count(sessions, "sessions", root, available_now)
 
 
 def read_sessions(spark: SparkSession, root: str) -> DataFrame:
     schema = "user_id string, session_start timestamp, session_end timestamp, plays long, log_sessions long"
-    sessions = spark.read.schema(schema).parquet(join_path(root, "closed"))
-    return sessions.select("user_id", "session_start", "session_end", "plays", "log_sessions")
+    return spark.read.schema(schema).parquet(join_path(root, "sessions"))

@@ -77,41 +77,48 @@ def expected_sessions(files):
 
 
 JOBS = {
-    "hours": (windows.hourly_plays_batch, windows.close_hours, windows.read_hours, expected_hours),
-    "sessions": (windows.gap_sessions_batch, windows.close_sessions, windows.read_sessions, expected_sessions),
+    "hours": (windows.take_in_hourly, windows.count_hours, windows.read_hours, expected_hours),
+    "sessions": (windows.take_in_sessions, windows.count_sessions, windows.read_sessions, expected_sessions),
 }
 
 
+def land(spark, landing, name, rows):
+    frame(spark, rows).drop("log_file").coalesce(1).write.parquet(f"{landing}/log_file={name}")
+
+
+def run(spark, job, scratch):
+    take_in, count, read, _ = JOBS[job]
+    take_in(jobs.read_log_stream(spark, f"{scratch}/landing"), scratch).awaitTermination()
+    count(spark, scratch).awaitTermination()
+    return sorted(tuple(r) for r in read(spark, scratch).collect())
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_late_plays_and_replayed_batches(spark, scratch, job):
-    step, close, read, expected = JOBS[job]
-    files = random_log()
+def test_late_plays_and_restarts(spark, scratch, job):
+    files, early = random_log(), []
     for n, rows in enumerate(files):
-        step(frame(spark, rows), n, scratch)
-        if n in (0, 3):  # the batch is run again, as after a crash
-            step(frame(spark, rows), n, scratch)
-    early = [tuple(r) for r in read(spark, scratch).collect()]
-    close(spark, scratch)
-    close(spark, scratch)
-    got = sorted(tuple(r) for r in read(spark, scratch).collect())
-    assert got == expected(files)
+        land(spark, f"{scratch}/landing", n, rows)
+        if n in (0, 3):  # the others arrive two files at a time
+            early = run(spark, job, scratch)
+    windows.end_log(spark, f"{scratch}/landing")
+    got = run(spark, job, scratch)
+    assert got == JOBS[job][3](files)
     assert early and set(early) < set(got)
+    assert run(spark, job, scratch) == got
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_log_without_plays(spark, scratch, job):
-    step, close, read, _ = JOBS[job]
-    step(frame(spark, [event(None), event(T0, page="Home")]), 0, scratch)
-    step(frame(spark, []), 1, scratch)
-    close(spark, scratch)
-    assert read(spark, scratch).count() == 0
+    land(spark, f"{scratch}/landing", 0, [event(None), event(T0, page="Home")])
+    land(spark, f"{scratch}/landing", 1, [])
+    windows.end_log(spark, f"{scratch}/landing")
+    assert run(spark, job, scratch) == []
 
 
 def test_play_exactly_thirty_minutes_later_stays_in_its_session(spark, scratch):
-    rows = [event(T0), event(T0 + HOUR // 2), event(T0 + HOUR + 1)]
-    windows.gap_sessions_batch(frame(spark, rows), 0, scratch)
-    windows.close_sessions(spark, scratch)
-    assert sorted(r.plays for r in windows.read_sessions(spark, scratch).collect()) == [1, 2]
+    land(spark, f"{scratch}/landing", 0, [event(T0), event(T0 + HOUR // 2), event(T0 + HOUR + 1)])
+    windows.end_log(spark, f"{scratch}/landing")
+    assert [r[3] for r in run(spark, "sessions", scratch)] == [2, 1]
 
 
 def test_users_table_survives_a_replayed_batch(spark, scratch):
