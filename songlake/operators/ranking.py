@@ -9,11 +9,13 @@ node; a node without out-edges jumps uniformly at random::
 with D the rank mass of the nodes without out-edges.
 
 Power iteration runs as DataFrame joins and aggregations only. The mass of
-the nodes without out-edges is routed through one extra node: each such node
-sends ``d * r(u)`` to it, and it hands its whole mass on evenly, through N
-ordinary edges, at the next step. At the fixed point that node holds exactly
-``d * D`` and every real node receives ``d * D / N``, so the real nodes'
-ranks solve the equation above. No per-step scalar has to go through the
+the nodes without out-edges is routed through extra nodes: each such node
+sends ``d * r(u)`` to the sink, the sink sends an N-th of its mass to every
+relay, and a relay passes what it holds to each node of its own range of ids.
+At the fixed point the sink holds exactly ``d * D`` and every real node
+receives ``d * D / N``, so the real nodes' ranks solve the equation above.
+A relay serves a bounded number of nodes, so no extra node gathers the edges
+of a whole large graph in one task. No per-step scalar has to go through the
 driver, so several steps chain lazily into one job; lineage is cut with a
 reliable checkpoint in the session's checkpoint folder after every block,
 where convergence is also checked.
@@ -27,7 +29,8 @@ from pyspark.sql import functions as F
 from songlake.operators.indexing import dense_index
 from songlake.session import checkpoint_root
 
-_SINK = 0  # id of the extra node; real nodes get ids 1..N
+_SINK = 0  # real nodes get ids 1..N, relays -1, -2, ...
+NODES_PER_RELAY = 100_000
 EDGES_PER_PARTITION = 2_000_000
 
 
@@ -38,6 +41,7 @@ def page_rank(
     tol: float = 1e-8,
     max_steps: int = 1000,
     steps_per_block: int = 15,
+    nodes_per_relay: int = NODES_PER_RELAY,
 ) -> DataFrame:
     """Ranks of the nodes of ``edges(src, dst, weight)``; they sum to 1.
 
@@ -69,17 +73,19 @@ def page_rank(
     to_sink = nodes.where(F.col("out_weight") == 0).select(
         F.col("id").alias("s"), F.lit(_SINK).cast("long").alias("t"), F.lit(damping).alias("p")
     )
-    from_sink = nodes.select(
-        F.lit(_SINK).cast("long").alias("s"), F.col("id").alias("t"), F.lit(1.0 / n).alias("p")
-    )
-    trans = real.unionByName(to_sink).unionByName(from_sink).checkpoint()
+    relays = spark.range(-n // nodes_per_relay, 0).withColumnRenamed("id", "relay")
+    to_relays = relays.select(F.lit(_SINK).cast("long").alias("s"), F.col("relay").alias("t"), F.lit(1.0 / n).alias("p"))
+    relay_of = -F.ceil(F.col("id") / F.lit(nodes_per_relay)).cast("long")
+    from_relays = nodes.select(relay_of.alias("s"), F.col("id").alias("t"), F.lit(1.0).alias("p"))
+    trans = real.unionByName(to_sink).unionByName(to_relays).unionByName(from_relays).checkpoint()
     # Size the iterated edge table to its rows: a small graph runs every step
     # in one task (per-task overhead dominates), a large one spreads out.
     parts = max(1, -(-trans.count() // EDGES_PER_PARTITION))
     trans = trans.repartition(parts, "s").checkpoint()
     teleport = (1.0 - damping) / n
+    extra = relays.select(F.col("relay").alias("id")).unionByName(spark.range(_SINK, _SINK + 1))
     targets = nodes.select(F.col("id").alias("t"), F.lit(teleport).alias("base")).unionByName(
-        spark.range(1).select(F.lit(_SINK).cast("long").alias("t"), F.lit(0.0).alias("base"))
+        extra.select(F.col("id").alias("t"), F.lit(0.0).alias("base"))
     ).checkpoint()
 
     base = targets.select("t", F.col("base").alias("x"))
@@ -96,7 +102,7 @@ def page_rank(
         return out
 
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).unionByName(
-        spark.range(1).select(F.lit(_SINK).cast("long").alias("id"), F.lit(0.0).alias("rank"))
+        extra.select("id", F.lit(0.0).alias("rank"))
     ).checkpoint()
     done = 0
     while done < max_steps:
@@ -109,14 +115,14 @@ def page_rank(
         cached.unpersist()
         done += steps_per_block
         delta = (
-            new.where(F.col("id") != _SINK)
+            new.where(F.col("id") > _SINK)
             .agg(F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")))
             .first()[0]
         )
         ranks = new.select("id", "rank")
         if delta is not None and delta < tol:
             break
-    # Mass still in transit through the extra node is a few parts in 1e8;
+    # Mass still in transit through the extra nodes is a few parts in 1e8;
     # rescale the real nodes so that the ranks sum to exactly 1.
     real_ranks = ranks.join(nodes, "id")
     total = real_ranks.agg(F.sum("rank")).first()[0]

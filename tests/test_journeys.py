@@ -60,10 +60,11 @@ def _exact_rank(edges, damping=0.85):
     return {nodes[i]: r[i] for i in range(n)}, {nodes[i]: int(out[i]) for i in range(n)}
 
 
-def test_page_rank_matches_exact_solution_on_built_graph(spark):
+@pytest.mark.parametrize("nodes_per_relay", [2, 100])
+def test_page_rank_matches_exact_solution_on_built_graph(spark, nodes_per_relay):
     edges = [("a", "b", 3), ("b", "c", 1), ("c", "a", 2), ("a", "c", 1), ("d", "a", 5), ("c", "e", 1)]
     df = spark.createDataFrame(edges, "src string, dst string, weight long")
-    got = {r.node: (r.rank, r.out_weight) for r in page_rank(spark, df).collect()}
+    got = {r.node: (r.rank, r.out_weight) for r in page_rank(spark, df, nodes_per_relay=nodes_per_relay).collect()}
     want, outs = _exact_rank(edges)
     assert set(got) == set(want)
     for k in want:
