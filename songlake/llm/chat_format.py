@@ -7,8 +7,9 @@ backslash after its first character. Taking one backslash off every pair
 restores the text, so the format loses nothing.
 
 A batch of turns is assembled column by column: lengths of headers, texts and
-footers give their offsets in the output, and one gather copies all bytes
-into the buffer of the result. A conversation's turns stand in order of turn
+footers give their offsets in the output, and gathers of bounded size copy all
+bytes into the buffer of the result. Batches are cut by the bytes of their
+texts, so memory follows the longest turn, not the number of long ones. A conversation's turns stand in order of turn
 number (null first), then role and text. Each result row is a part of a
 conversation, whole turns long; parts in order make up the conversation, so
 even one with a large share of all turns is formatted in bounded memory.
@@ -35,6 +36,10 @@ CONTROL = r"([\[<>])(/?INST\]|/?s>|<|>)"
 #: One turn of the formatted text: user, assistant, or another role and its text.
 TURN = re.compile(r"\[INST\] (?P<user>.*?) \[/INST\]|<<(?P<role>.*?)>>\n(?P<other>.*?)\n<</>>| (?P<assistant>.*?)</s>", re.S)
 
+#: Bytes of text that are formatted at once (a longer turn alone), and bytes that one gather copies.
+SLICE_BYTES = 8 << 20
+GATHER_BYTES = 1 << 20
+
 PART = "conv_id long, text string, loss array<struct<start:int,end:int>>"
 
 
@@ -49,35 +54,56 @@ def unescaped(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.S)
 
 
-def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def by_bytes(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows, so that several texts together never exceed ``limit`` bytes."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
+        end = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = end[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(end, before + limit, "right")))
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
+def gathered(source: np.ndarray, start: np.ndarray, size: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The segments of ``source`` at ``start``, one after the other; ``end`` is where each ends in the result."""
+    output = np.empty(end[-1], np.uint8)
+    for low in range(0, len(output), GATHER_BYTES):
+        high = min(low + GATHER_BYTES, len(output))
+        part = slice(np.searchsorted(end, low, "right"), np.searchsorted(end, high, "left") + 1)
+        inside = np.minimum(end[part], high) - np.maximum(end[part] - size[part], low)
+        np.take(source, np.repeat((start - end + size)[part], inside) + np.arange(low, high), out=output[low:high])
+    return output
+
+
+def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches):
         roles = escaped(batch["role"]).to_pylist()
         texts = escaped(batch["text"]).cast(pa.large_string())
         frames = [FRAMES.get(role) or (OTHER[0] + role + OTHER[1], OTHER[2]) for role in roles]
         heads, feet = (pa.array([f[k] for f in frames], pa.large_string()) for k in (0, 1))
         # All segments in output order (head, text, foot, head, ...): where their bytes lie, and how many.
-        sources, lengths, at = [], [], 0
+        sources, lengths, chars, at = [], [], [], 0
         for column in (heads, texts, feet):
             offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
             sources.append(np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]])
             lengths.append((offsets[:-1] - offsets[0] + at, np.diff(offsets)))
+            chars.append(pc.utf8_length(column).to_numpy())
             at += len(sources[-1])
         start = np.stack([s for s, _ in lengths], 1).ravel()
         size = np.stack([n for _, n in lengths], 1).ravel()
         end = np.cumsum(size)
-        output = np.empty(end[-1], np.uint8)
-        np.take(np.concatenate(sources), np.repeat(start - end + size, size) + np.arange(end[-1]), out=output)
+        output = gathered(np.concatenate(sources), start, size, end)
 
         conv = batch["conv_id"].to_numpy()
         first = np.flatnonzero(np.concatenate([[True], conv[1:] != conv[:-1]]))
         bounds = np.concatenate([[0], end[2::3]])[np.concatenate([first, [len(conv)]])]
         text = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(output))
-        # Loss spans count code points: bytes that do not continue a character.
-        chars = np.concatenate([[0], np.cumsum((output & 0xC0) != 0x80)])
-        origin = chars[np.repeat(bounds[:-1], np.diff(np.concatenate([first, [len(conv)]])))]
-        spans = np.stack([chars[end[0::3]] - origin, chars[end[1::3]] - origin], 1)
+        # Loss spans count code points from the start of the part.
+        done = np.cumsum(np.stack(chars, 1).ravel())
+        origin = np.repeat(np.concatenate([[0], done[2::3]])[first], np.diff(np.concatenate([first, [len(conv)]])))
+        spans = np.stack([done[0::3] - origin, done[1::3] - origin], 1)
         learnt = np.array([role == "assistant" for role in roles])
         counts = np.add.reduceat(learnt, first, dtype=np.int32)
         loss = pa.ListArray.from_arrays(

@@ -13,8 +13,8 @@ deleted. The work takes two passes over the texts:
    heads in key order, chains different texts that collide on a key, and
    joins the heads whose bytes are equal.
 
-However many copies a text has, an owner sees it once per task of the second
-pass, and texts without copies never leave their task. Directory, bit map and
+However many copies a text has, an owner sees it about once per task of the
+second pass (a task hands its heads over whenever they fill its memory), and texts without copies never leave their task. Directory, bit map and
 every stored table live in the shared checkpoint folder or are bounded by
 the parameters below.
 
@@ -40,6 +40,8 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Keys that a bucket holds before it is split, and the most bits that the directory reads.
 BUCKET_KEYS = 2_000
 MOST_BITS = 16
+#: Bytes of different texts that a task holds before it hands their heads to the index.
+HELD_BYTES = 64 << 20
 #: Size of the map of shared keys. Keys that clash in it are compared in vain, never missed.
 MAP_BITS = 1 << 22
 
@@ -85,13 +87,21 @@ def directory(cells: dict[int, int], bits: int, capacity: int) -> np.ndarray:
     return table
 
 
-def _fold(shared: np.ndarray, table: np.ndarray):
+def _fold(shared: np.ndarray, table: np.ndarray, held_bytes: int):
     """Rows of the documents, with the head of their text if its key may be shared, then the heads."""
     shift = 64 - int(len(table)).bit_length() + 1
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 33
+        next_head = TaskContext.get().partitionId() << 33
         heads: dict[bytes, list] = {}
+        held = 0
+
+        def handed_over() -> pa.RecordBatch:
+            return _rows([
+                (-best[1], None, head, int(table[key >> shift]) if shift < 64 else 0, key - (key >> 63 << 64), content, best[0], n, True)
+                for content, (head, key, best, n) in heads.items()
+            ])
+
         for batch in batches:
             rows = []
             for doc_id, n_chars, content in zip(batch["doc_id"].to_pylist(), batch["n_chars"].to_pylist(), normalised(batch["text"]), strict=True):
@@ -99,14 +109,17 @@ def _fold(shared: np.ndarray, table: np.ndarray):
                 slot, head = key % MAP_BITS, None
                 if shared[slot >> 5] >> (slot & 31) & 1:
                     best = (n_chars, -doc_id)
-                    found = heads.setdefault(content, [first + len(heads), key, best, 0])
+                    if content not in heads:
+                        if heads and held + len(content) > held_bytes:
+                            yield handed_over()
+                            heads, held = {}, 0
+                        heads[content] = [next_head, key, best, 0]
+                        next_head, held = next_head + 1, held + len(content)
+                    found = heads[content]
                     found[2], found[3], head = max(found[2], best), found[3] + 1, found[0]
                 rows.append((doc_id, hashlib.sha256(content).hexdigest(), head, None, None, None, None, None, None))
             yield _rows(rows)
-        yield _rows([
-            (-best[1], None, head, int(table[key >> shift]) if shift < 64 else 0, key - (key >> 63 << 64), content, best[0], n, True)
-            for content, (head, key, best, n) in heads.items()
-        ])
+        yield handed_over()
 
     return fold
 
@@ -151,7 +164,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield resolved()
 
 
-def find_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
+def find_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS, held_bytes: int = HELD_BYTES) -> DataFrame:
     """doc_id, keep_id, group_size, kept and text_sha256 of every document.
 
     Of equal texts the one with the most code points stays, then the one with
@@ -169,7 +182,7 @@ def find_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
     for word in words.collect():
         bit_map[word["at"]] = word["bits"]
     texts = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), "text")
-    entries = stored(texts.mapInArrow(_fold(bit_map, table), ENTRY), "dedup-entries")
+    entries = stored(texts.mapInArrow(_fold(bit_map, table, held_bytes), ENTRY), "dedup-entries")
 
     heads = entries.where("is_head").select("bucket", "key", "head", "doc_id", "n_chars", "n", "content")
     groups = heads.repartition("bucket").sortWithinPartitions("bucket", "key").mapInArrow(_chain, "head long, keep_id long, group_size long")

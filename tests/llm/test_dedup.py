@@ -18,11 +18,12 @@ def rows_by_id(df):
     return {row["doc_id"]: row for row in df.collect()}
 
 
-def test_equal_texts_without_white_space_share_the_longest_original(odd_docs):
+@pytest.mark.parametrize("held_bytes", [1, 1 << 20])
+def test_equal_texts_without_white_space_share_the_longest_original(odd_docs, held_bytes):
     groups: dict[str, list] = {}
     for i, text in enumerate(odd_texts()):
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append((-len(text or ""), i))
-    found = rows_by_id(exact_dedup.find_copies(odd_docs, bucket_keys=1))
+    found = rows_by_id(exact_dedup.find_copies(odd_docs, bucket_keys=1, held_bytes=held_bytes))
     assert len(found) == len(odd_texts())
     for text, members in groups.items():
         for _, i in members:

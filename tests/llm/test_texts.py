@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,6 +178,21 @@ def test_formatted_conversations_read_back(spark):
     }
 
 
+def test_long_turns_are_formatted_piece_by_piece():
+    # Made-up turns longer than a slice, than a gather, and empty ones between them.
+    texts = ["é" * 5_000_000, "", None, "ab" * 700_000, "x", "yz" * 3_000_000, ""]
+    roles = ["user", "assistant", "assistant", "assistant", "user", "assistant", "assistant"]
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 1, 1, 1, 2, 2, 2]), pa.array(roles), pa.array(texts)], ["conv_id", "role", "text"])
+    assert [part.num_rows for part in chat_format.by_bytes([batch])] == [1, 6]
+    parts = [row for out in chat_format._format([batch]) for row in out.to_pylist()]
+    assert [part["conv_id"] for part in parts] == [1, 1, 2]
+    heads = {"user": ("[INST] ", " [/INST]"), "assistant": (" ", "</s>")}
+    whole = "".join(heads[r][0] + (t or "") + heads[r][1] for r, t in zip(roles, texts, strict=True))
+    assert "".join(part["text"] for part in parts) == whole
+    learnt = [part["text"][s["start"] : s["end"]] for part in parts for s in part["loss"]]
+    assert learnt == [t or "" for r, t in zip(roles, texts, strict=True) if r == "assistant"]
+
+
 def test_no_conversations(spark):
     assert chat_format.conversation_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
