@@ -5,7 +5,9 @@ true for a bad document. A document fails at the first rule that is true, so
 the order decides how much work a bad document causes, not which documents
 fail. The order is found on a small random sample: each rule is run on it
 alone, which gives the share of documents it rejects and its running time;
-rules stand in order of rejections per second.
+rules stand in order of rejections per second. Each rule judges the sample
+many times over, and the time of a run without a rule is taken off, so that
+the rule is measured and not the start of its job.
 
 Everything is built-in functions in one pass over the documents. A null text
 has no words. Extra columns of the input are ignored, repeated rows are judged
@@ -26,6 +28,7 @@ from songlake.llm.common import stored, text_or_empty
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
 SAMPLE_ROWS = 2000
+SAMPLE_REPEATS = 20
 
 
 @dataclass(frozen=True)
@@ -121,11 +124,19 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPL
     texts = docs.select("doc_id", "text")
     share = min(1.0, sample_rows / max(docs.count(), 1))
     sample = stored(with_parts(texts.sample(share, seed=42)), "rule-sample")
+    repeated = sample.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_REPEATS))))
+
+    def measured(fails: Column) -> tuple[int, float]:
+        began = time.perf_counter()
+        return repeated.agg(F.count_if(fails)).first()[0], time.perf_counter() - began
+
+    no_rule = F.isnull("text") | F.isnull("words") | F.isnull("lines")
+    measured(no_rule)  # reads the sample for the first time
+    _, start_up = measured(no_rule)
     value = {}
     for rule in rules:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.fails())).first()[0]
-        value[rule.name] = rejected / (time.perf_counter() - began)
+        rejected, seconds = measured(rule.fails())
+        value[rule.name] = rejected / max(seconds - start_up, 0.001)
     return sorted(rules, key=lambda rule: -value[rule.name])
 
 

@@ -44,21 +44,23 @@ def quality_verdicts(spark: SparkSession, lake_dir: str) -> DataFrame:
     ordered = quality_rules.order_rules(docs, quality_rules.RULES)
     parts = quality_rules.with_parts(docs)
     measured = parts.select(
-        "doc_id",
+        "*",
         quality_rules.n_words().cast("long").alias("n_words"),
         quality_rules.word_chars().cast("long").alias("word_chars"),
         quality_rules.n_symbols().cast("long").alias("n_symbols"),
         quality_rules.n_dup_lines().cast("long").alias("n_dup_lines"),
         quality_rules.n_repeat_words().cast("long").alias("n_repeat_words"),
-        quality_rules.first_failure(ordered).alias("failed_rule"),
     )
     base_failed = (F.col("n_words") < quality_rules.LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > quality_rules.MOST_REPEATED_PERCENT * F.col("n_words")
     )
-    return measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"),
-        (~base_failed & F.col("failed_rule").isNull()).alias("kept"),
+    # The further rules run only on documents that are still in.
+    judged = measured.withColumn("base_failed", base_failed).withColumn(
+        "failed_rule", F.when(~F.col("base_failed"), quality_rules.first_failure(ordered))
+    )
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & F.col("failed_rule").isNull()).alias("kept"),
         "failed_rule",
     )
 

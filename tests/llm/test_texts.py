@@ -7,9 +7,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from songlake.llm import chat_format, html_text, language_id, quality_rules, secret_strings
+from songlake.llm import chat_format, html_text, language_id, quality_rules, queries, secret_strings
 from tests.llm.conftest import odd_texts, prose
 
 # Invented credentials; none of them was ever valid.
@@ -125,6 +126,26 @@ def test_rule_order_changes_work_but_not_the_verdict(odd_docs):
     assert verdicts[0] == verdicts[1]
 
 
+def test_quality_verdicts_equal_brute_force(spark, lake_small):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{lake_small}/documents.parquet").collect()}
+    found = {r["doc_id"]: r for r in queries.quality_verdicts(spark, lake_small).collect()}
+    assert found.keys() == texts.keys()
+    for doc_id, text in texts.items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+        often = Counter(windows)
+        repeated = len({j for i, w in enumerate(windows) if often[w] > 1 for j in range(i, i + 8)})
+        symbols, letters, chars = len(re.findall(r"[#*$%&|<>]", text)), len(regex.findall(r"\p{L}", text)), sum(map(len, words))
+        base_failed = len(words) < 20 or 100 * repeated > 30 * len(words)
+        bad = (
+            100 * symbols > 20 * len(words) or 100 * (len(lines) - len(set(lines))) > 50 * len(lines)
+            or not 2 * len(words) <= chars <= 20 * len(words) or 2 * letters < chars
+        )
+        expected = (len(words), chars, symbols, len(lines) - len(set(lines)), repeated, base_failed, not base_failed and not bad)
+        assert tuple(found[doc_id])[1:8] == expected
+
+
 def test_languages_of_held_out_documents(spark, lake):
     docs = spark.read.parquet(f"{lake}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
