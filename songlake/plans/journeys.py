@@ -7,12 +7,17 @@ whole user or session, because one user can hold a large share of the log.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songlake.functions import calendar as cal
 from songlake.operators.events import DISTINCT_EVENTS_SQL, DISTINCT_PLAYS_SQL
 from songlake.operators.events import distinct_events, distinct_plays, is_user
+from songlake.operators.indexing import dense_index
 from songlake.operators.ordered import running_total, sequence_numbers, with_next, with_previous
 from songlake.operators.ranking import page_rank
 from songlake.session import use_utc
@@ -163,54 +168,82 @@ WHERE prev IS NOT NULL AND prev <> artist GROUP BY 1, 2
 # ---------------------------------------------------------------- shared audiences
 
 
-# About how many of one user's artists are paired in one join group.
-PAIR_CHUNK = 512
+# Artists of a block. Listeners are counted for two blocks at once, in a table of this many rows and columns.
+PAIR_CHUNK = 2048
+
+
+def _count_common(size: int, min_common: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count common listeners in rows ordered by pair of blocks; each row holds one user's artists of both."""
+
+    def frequent(blocks: tuple[int, int], common: np.ndarray) -> pa.RecordBatch:
+        if blocks[0] == blocks[1]:
+            common = np.triu(common, 1)
+        a, b = np.nonzero(common >= min_common)
+        columns = [np.full(len(a), blocks[0]), a, np.full(len(a), blocks[1]), b, common[a, b]]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["block_a", "a", "block_b", "b", "common"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, common = None, None
+        for batch in batches:
+            lists = [(c.offsets.to_numpy(), c.values.to_numpy()) for c in (batch.column("in_a"), batch.column("in_b"))]
+            (start_a, in_a), (start_b, in_b) = lists
+            pairs = zip(batch.column("block_a").to_pylist(), batch.column("block_b").to_pylist())
+            for i, blocks in enumerate(pairs):
+                if blocks != current:
+                    if current is not None:
+                        yield frequent(current, common)
+                    current, common = blocks, np.zeros((size, size), np.int32)
+                a, b = in_a[start_a[i] : start_a[i + 1]], in_b[start_b[i] : start_b[i + 1]]
+                common[a[:, None], b] += 1
+        if current is not None:
+            yield frequent(current, common)
+
+    return count
 
 
 def shared_listeners(log: DataFrame, min_common: int = 5, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Artist pairs with at least ``min_common`` common listeners, with Jaccard similarity.
 
     Artists with fewer than ``min_common`` listeners cannot qualify and are
-    dropped first. Each user's artists are hashed into chunks of about
-    ``chunk``; the pairs of a user are formed chunk pair by chunk pair, joined
-    on (user, chunk of a, chunk of b), so a join group holds about
-    ``chunk * chunk`` pairs however many artists one user plays. Pair counts
-    are aggregated map-side before their shuffle.
+    dropped first. The others are dealt into blocks of at most ``chunk``, and
+    each pair of blocks is counted by one task. A user's artists travel as one
+    list per block, so what is shuffled grows with the lists and the number of
+    blocks, not with the pairs that a user's artists form.
     """
     listens = (
         distinct_plays(log)
         .where(is_user() & F.col("artist").isNotNull())
         .select("userId", "artist")
         .distinct()
+        .persist()
     )
     audience = listens.groupBy("artist").agg(F.count(F.lit(1)).alias("listeners"))
-    big = audience.where(F.col("listeners") >= min_common)
-    kept = listens.join(big.select("artist"), "artist")
-    degree = kept.groupBy("userId").agg(F.count(F.lit(1)).alias("deg"))
-    pieces = F.ceil(F.col("deg") / F.lit(chunk)).cast("int")
-    chunked = (
-        kept.join(degree, "userId")
-        .withColumn("pieces", pieces)
-        .withColumn("piece", F.pmod(F.xxhash64("artist"), F.col("pieces")).cast("int"))
-        .persist()
+    numbered = dense_index(audience.where(F.col("listeners") >= min_common), "id").persist()
+    n_artists = numbered.count()
+    n_blocks = max(1, -(-n_artists // chunk))
+    artists = numbered.select(
+        "artist", "listeners", F.pmod("id", F.lit(n_blocks)).alias("block"), cal.floor_div("id", n_blocks).alias("place")
+    )
+    lists = (
+        listens.join(artists, "artist")
+        .groupBy("userId", "block")
+        .agg(F.collect_list(F.col("place").cast("int")).alias("places"))
     )
-    others = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    a = chunked.select("userId", F.col("artist").alias("artist_a"), F.col("piece").alias("pa"), others.alias("pb"))
-    b = chunked.select("userId", F.col("artist").alias("artist_b"), F.col("piece").alias("pb"), others.alias("pa"))
-    pairs = (
-        a.join(b, ["userId", "pa", "pb"])
-        .where(F.col("artist_a") < F.col("artist_b"))
-        .groupBy("artist_a", "artist_b")
-        .agg(F.count(F.lit(1)).alias("common"))
-        .where(F.col("common") >= min_common)
+    a = lists.select("userId", F.col("block").alias("block_a"), F.col("places").alias("in_a"))
+    b = lists.select("userId", F.col("block").alias("block_b"), F.col("places").alias("in_b"))
+    both = a.join(b, "userId").where(F.col("block_a") <= F.col("block_b")).drop("userId")
+    counted = (
+        both.repartition(n_blocks * (n_blocks + 1) // 2, "block_a", "block_b")
+        .sortWithinPartitions("block_a", "block_b")
+        .mapInArrow(_count_common(-(-n_artists // n_blocks), min_common), "block_a long, a long, block_b long, b long, common long")
     )
-    na = big.select(F.col("artist").alias("artist_a"), F.col("listeners").alias("na"))
-    nb = big.select(F.col("artist").alias("artist_b"), F.col("listeners").alias("nb"))
-    return pairs.join(na, "artist_a").join(nb, "artist_b").select(
-        "artist_a",
-        "artist_b",
+    first = artists.select(F.col("block").alias("block_a"), F.col("place").alias("a"), F.col("artist").alias("x"), F.col("listeners").alias("nx"))
+    second = artists.select(F.col("block").alias("block_b"), F.col("place").alias("b"), F.col("artist").alias("y"), F.col("listeners").alias("ny"))
+    return counted.join(first, ["block_a", "a"]).join(second, ["block_b", "b"]).select(
+        F.least("x", "y").alias("artist_a"),
+        F.greatest("x", "y").alias("artist_b"),
         "common",
-        (F.col("common") / (F.col("na") + F.col("nb") - F.col("common"))).alias("jaccard"),
+        (F.col("common") / (F.col("nx") + F.col("ny") - F.col("common"))).alias("jaccard"),
     )
 
 

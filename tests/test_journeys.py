@@ -103,6 +103,11 @@ def test_chunked_pairs_equal_plain_pairs_on_a_heavy_user(spark):
     assert small == whole and len(small) > 0
 
 
+def test_pairs_of_artists_are_counted_before_any_shuffle(spark, lake, capsys):
+    JR.artist_pair_listeners(spark, lake).explain()
+    assert "hashpartitioning(artist_a" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("which", ["lake", "lake_odd"])
 def test_listening_sessions_match_sql(spark, request, which):
     lake_dir = request.getfixturevalue(which)
