@@ -254,9 +254,12 @@ def artist_pair_listeners(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def related_artists(pairs: DataFrame, places: int) -> DataFrame:
     """The ``places`` artists most alike each artist of the pairs, by Jaccard similarity, common listeners and name."""
-    both = pairs.select(F.col("artist_a").alias("artist"), F.col("artist_b").alias("related_artist"), "common", "jaccard").union(
-        pairs.select("artist_b", "artist_a", "common", "jaccard")
-    )
+    # Both directions in one pass, so that the pairs are computed once.
+    ways = [
+        F.struct(F.col(of).alias("artist"), F.col(other).alias("related_artist"))
+        for of, other in [("artist_a", "artist_b"), ("artist_b", "artist_a")]
+    ]
+    both = pairs.select(F.inline(F.array(*ways)), "common", "jaccard")
     order = Window.partitionBy("artist").orderBy(F.desc("jaccard"), F.desc("common"), "related_artist")
     ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= places)
     return ranked.select("artist", "rank", "related_artist", "common", "jaccard")

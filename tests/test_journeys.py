@@ -138,3 +138,8 @@ def test_dense_index_numbers_rows_once(spark):
 
 def test_related_artists(spark, lake):
     assert_matches_sql(JR.related_artists_top10(spark, lake), lake, JR.RELATED_ARTISTS_TOP10_SQL)
+
+
+def test_related_artists_compute_the_pairs_once(spark, lake_small, capsys):
+    JR.related_artists_top10(spark, lake_small).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
