@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from songlake.operators.events import DISTINCT_PLAYS_SQL
+from songlake.operators.top_unplayed import top_unplayed
 from songlake.plans import estimates as E
 from songlake.plans import models as M
 from tests.oracle import duckdb_over
@@ -106,6 +108,28 @@ def test_recommendations_are_unplayed_catalog_songs(spark, lake):
     assert all(len(per_user[u]) == 10 for u in listeners)
 
 
+def test_top_unplayed_songs_equal_brute_force_over_all_blocks(spark):
+    rng = np.random.default_rng(3)
+    # Whole numbers, so that many scores are equal.
+    listeners, songs = (rng.integers(-3, 4, (n, 4)).astype(float) for n in (23, 700))
+    # One listener played all songs but four, and one played none.
+    played = {(u, i) for u in range(1, 23) for i in rng.integers(0, 700, 40).tolist()} | {(5, i) for i in range(696)}
+    played -= {(5, i) for i in range(696, 700)}
+    factors = [
+        spark.createDataFrame([(n, f.tolist()) for n, f in enumerate(side)], "id int, features array<float>")
+        for side in (listeners, songs)
+    ]
+    pairs = spark.createDataFrame(sorted(played), "u int, i int")
+    got = top_unplayed(*factors, pairs, 10, listeners_per_block=10, songs_per_block=300).collect()
+    want = []
+    for u, scores in enumerate(listeners @ songs.T):
+        best = sorted((-score, i) for i, score in enumerate(scores.tolist()) if (u, i) not in played)[:10]
+        want += [(u, i, -score, rank) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == sorted(want)
+    # What a task returns does not grow with the songs that a listener played.
+    assert sum(r.u == 5 for r in got) == 4
+
+
 def test_listener_segments_cover_every_listener(spark, lake):
     segs = M.listener_clusters(spark, lake).collect()
     assert len(segs) == len({r.user_id for r in segs}) > 0
