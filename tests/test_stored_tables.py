@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import glob
+import os
 
 from songlake.plans import quality, star
 from songlake.schemas import LISTEN_EVENTS_SCHEMA, SONG_META_SCHEMA
+from songlake.sources.folders import read_folders
 from songlake.sources.sinks import write_table
 
 
@@ -43,3 +45,32 @@ def test_bad_song_files_are_stored_with_a_reason(spark, lake_small, scratch):
     files = spark.read.parquet(f"{lake_small}/raw_json_lines.parquet").where("path LIKE 'song_data/%'")
     assert valid.count() + bad.count() == files.select("path").distinct().count()
     assert set(bad.columns) == {"path", "text", "reason"}
+
+
+def test_folder_names_keep_odd_keys(spark, scratch):
+    """Keys made up for the test, with characters that folder names escape."""
+    keys = ["007", "a b", "a+b", "50%", "%41", "x=y/z", "Zoë 音", "a:b", "", None, "[q]^{", "it's", "a%2Bb"]
+    rows = spark.createDataFrame([(i, i % 2, k) for i, k in enumerate(keys)], "id long, year long, k string")
+    write_table(rows, f"{scratch}/t", ["year", "k"], many_folders=True)
+    expected = {(i, i % 2, k or None) for i, k in enumerate(keys)}
+    assert {tuple(r) for r in read_folders(spark, f"{scratch}/t", rows.schema, ["year", "k"]).collect()} == expected
+    by_spark = spark.read.schema(rows.schema).parquet(f"{scratch}/t").select("id", "year", "k")
+    assert {tuple(r) for r in by_spark.collect()} == expected
+    # Spark's own writer makes the same folders.
+    rows.write.partitionBy("year", "k").parquet(f"{scratch}/spark")
+    assert _folders(f"{scratch}/t") == _folders(f"{scratch}/spark")
+    assert {tuple(r) for r in read_folders(spark, f"{scratch}/spark", rows.schema, ["year", "k"]).collect()} == expected
+    # The whole table is replaced.
+    write_table(rows.where("id = 0"), f"{scratch}/t", ["year", "k"], many_folders=True)
+    assert _folders(f"{scratch}/t") == ["year=0/k=007"]
+
+
+def _folders(root: str) -> list[str]:
+    return sorted(os.path.relpath(os.path.dirname(f), root) for f in glob.glob(f"{root}/*/*/*.parquet"))
+
+
+def test_small_folders_hold_one_file_and_nothing_else(spark, scratch):
+    """On a local file system every further file, such as a checksum, costs several processes."""
+    rows = spark.range(600).selectExpr("id", "id % 300 AS k")
+    write_table(rows, f"{scratch}/t", ["k"], many_folders=True)
+    assert [len(os.listdir(folder)) for folder in glob.glob(f"{scratch}/t/k=*")] == [1] * 300
